@@ -49,9 +49,9 @@ def join_customer_sources(customers: DataFrame, demographics: DataFrame, locatio
     )
 
 
-def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Customer dimension with ERP birth date, gender and country, keyed 1..N."""
-    rows = join_customer_sources(customers, demographics, locations).select(
+def customer_dimension_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The customer dimension's rows before keying."""
+    return join_customer_sources(customers, demographics, locations).select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -62,6 +62,11 @@ def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
+
+
+def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customer dimension with ERP birth date, gender and country, keyed 1..N."""
+    rows = customer_dimension_rows(customers, demographics, locations)
     keyed = keys.assign_surrogate_keys(rows, DIM_CUSTOMER_ORDER, "customers_key")
     return keyed.select("customers_key", *rows.columns)
 
@@ -73,9 +78,9 @@ def current_products_with_categories(products: DataFrame, categories: DataFrame)
     return current.join(cats, key_norm(current["cat_id"]) == cats["_cat_key"], "left").drop("_cat_key")
 
 
-def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Product dimension: current versions with category attributes, keyed 1..N."""
-    rows = current_products_with_categories(products, categories).select(
+def product_dimension_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The product dimension's rows before keying."""
+    return current_products_with_categories(products, categories).select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_key"),
         F.col("prd_nm").alias("product_name"),
@@ -88,6 +93,11 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_start_dt").alias("product_start_date"),
         F.lit(None).cast(T.DateType()).alias("product_end_date"),
     )
+
+
+def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Product dimension: current versions with category attributes, keyed 1..N."""
+    rows = product_dimension_rows(products, categories)
     keyed = keys.assign_surrogate_keys(rows, DIM_PRODUCT_ORDER, "product_row_key")
     return keyed.select("product_row_key", *rows.columns)
 
@@ -98,16 +108,19 @@ def join_sales_to_dimensions(sales: DataFrame, dim_products: DataFrame, dim_cust
     Left joins on the product code (normalised) and the customer id; every
     match gives a row and unmatched lines keep NULL dimension columns. The
     result carries the fact columns plus the dimension attributes of the flat
-    report, so fact and report come from one join.
+    report, so fact and report come from one join. Dimensions without a
+    surrogate key give rows with a NULL ``customers_key``, for reports that
+    need only the attributes.
     """
     prod = dim_products.select(
         F.col("product_key").alias("_dim_product_key"),
         key_norm("product_key").alias("_prd_join"),
         *REPORT_PRODUCT_COLUMNS,
     )
+    surrogate = [F.col("customers_key")] if "customers_key" in dim_customers.columns else [F.lit(None).cast("long").alias("customers_key")]
     cust = dim_customers.select(
         F.col("customer_id").alias("_cust_join"),
-        "customers_key",
+        *surrogate,
         *REPORT_CUSTOMER_COLUMNS,
     )
     lines = sales.withColumn("_sls_prd_join", key_norm("sls_prd_key"))
@@ -149,6 +162,20 @@ class GoldTables:
     def sales_with_dimensions(self) -> DataFrame:
         return join_sales_to_dimensions(self.silver.sales, self.dim_products, self.dim_customers)
 
+    @cached_property
+    def customer_rows(self) -> DataFrame:
+        s = self.silver
+        return customer_dimension_rows(s.customers, s.demographics, s.locations)
+
+    @cached_property
+    def product_rows(self) -> DataFrame:
+        return product_dimension_rows(self.silver.products, self.silver.categories)
+
+    @cached_property
+    def report_rows(self) -> DataFrame:
+        """Flat report rows without surrogate keys: same rows, no keying needed."""
+        return join_sales_to_dimensions(self.silver.sales, self.product_rows, self.customer_rows).drop("customers_key")
+
     @cached_property
     def fact_sales(self) -> DataFrame:
         return self.sales_with_dimensions.select(*FACT_COLUMNS)
