@@ -102,7 +102,7 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return keyed.select("product_row_key", *rows.columns)
 
 
-def join_sales_to_dimensions(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def join_sales_to_dimensions(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each sales line with its matching product and customer dimension rows.
 
     Left joins on the product code (normalised) and the customer id; every
@@ -129,6 +129,7 @@ def join_sales_to_dimensions(sales: DataFrame, dim_products: DataFrame, dim_cust
         .join(cust, lines["sls_cust_id"] == cust["_cust_join"], "left")
     )
     return joined.select(
+        *keep,
         F.col("sls_ord_num").alias("sales_order_number"),
         F.col("_dim_product_key").alias("product_key"),
         "customers_key",
