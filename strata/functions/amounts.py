@@ -12,13 +12,10 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import col
 
-INT_MIN = -(2**31)
-INT_MAX = 2**31 - 1
-
 
 def _as_int(c: Column) -> Column:
     """A long value as int, NULL when it does not fit."""
-    return F.when(c.between(INT_MIN, INT_MAX), c.cast("int"))
+    return c.try_cast("int")
 
 
 def expected_amount(quantity: str | Column, price: str | Column) -> Column:
@@ -31,9 +28,9 @@ def repaired_amount(amount: str | Column, quantity: str | Column, price: str | C
     otherwise the amount. A comparison with NULL is not true, so a positive
     amount survives a NULL quantity or price."""
     a = col(amount)
-    expected = expected_amount(quantity, price)
-    bad = a.isNull() | (a <= 0) | (a.cast("long") != col(quantity).cast("long") * F.abs(col(price).cast("long")))
-    return F.when(bad, expected).otherwise(a)
+    expected = col(quantity).cast("long") * F.abs(col(price).cast("long"))
+    bad = a.isNull() | (a <= 0) | (a != expected)
+    return F.when(bad, _as_int(expected)).otherwise(a)
 
 
 def derived_price(amount: str | Column, quantity: str | Column, price: str | Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,12 +27,15 @@ def default_partitions(spark: SparkSession) -> int:
         return spark.sparkContext.defaultParallelism
 
 
-def require_checkpoint_dir(spark: SparkSession) -> None:
-    if spark.sparkContext.getCheckpointDir() is None:
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, shared by the cluster."""
+    folder = spark.sparkContext.getCheckpointDir()
+    if folder is None:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: surrogate keys materialise their sorted input "
             "there; set it to a folder shared by the whole cluster"
         )
+    return folder.rstrip("/")
 
 
 def assign_surrogate_keys(df: DataFrame, order: Sequence[str | Column], name: str, partitions: int | None = None) -> DataFrame:
@@ -44,22 +48,25 @@ def assign_surrogate_keys(df: DataFrame, order: Sequence[str | Column], name: st
     offset. A per-row id breaks ties between fully equal rows so that no single
     range can hold a hot tuple; such rows take their keys in any order.
 
-    The numbered rows are checkpointed once to the shared checkpoint folder so
-    that counts and numbering read the same materialised ranges: range
-    boundaries come from sampling and must not be recomputed between the two.
+    The positioned rows are written once as Parquet to the shared checkpoint
+    folder, so that counts and numbering read the same materialised ranges:
+    range boundaries come from sampling and must not be recomputed between
+    the two. This also cuts the lineage: a lost executor never re-runs the
+    range sort.
     """
     spark = df.sparkSession
-    require_checkpoint_dir(spark)
+    folder = f"{checkpoint_dir(spark)}/surrogate-keys-{uuid.uuid4().hex}"
     n = partitions or default_partitions(spark)
     sort_cols = [_as_sort(c) for c in order]
-    positioned = (
+    (
         df.withColumn("_sk_tie", F.monotonically_increasing_id())
         .repartitionByRange(n, *sort_cols, F.col("_sk_tie"))
         .sortWithinPartitions(*sort_cols, F.col("_sk_tie"))
         .withColumn("_sk_pos", F.monotonically_increasing_id())
         .drop("_sk_tie")
-        .checkpoint(eager=True)
+        .write.parquet(folder)
     )
+    positioned = spark.read.parquet(folder)
     positioned = positioned.withColumns({
         "_sk_range": F.shiftright("_sk_pos", _RECORD_BITS),
         "_sk_local": F.col("_sk_pos").bitwiseAND(F.lit(_RECORD_MASK)),
