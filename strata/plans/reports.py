@@ -174,9 +174,9 @@ def customer_concentration(spark: SparkSession, source_dir: str, as_of: str = DE
     order = [F.col("lines").desc(), F.col("sls_cust_id").asc()]
     top = per_customer.orderBy(*order).limit(max(CONCENTRATION_TOP_K))
     ranked = top.withColumn("_rank", F.row_number().over(Window.orderBy(*order)))
-    total_lines = per_customer.select(F.sum("lines")).scalar()
-    total_revenue = per_customer.select(F.sum("revenue")).scalar()
-    customers = per_customer.select(F.count(F.lit(1))).scalar()
+    totals = per_customer.select(F.struct(
+        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("customers"))).scalar()
+    total_lines, total_revenue, customers = totals["lines"], totals["revenue"], totals["customers"]
     ks = F.array(*[F.lit(k) for k in CONCENTRATION_TOP_K])
     per_k = ranked.select(F.explode(ks).alias("top_k"), "_rank", "lines", "revenue").where(F.col("_rank") <= F.col("top_k"))
     agg = per_k.groupBy("top_k").agg(_sum_long("lines").alias("lines"), _sum_long("revenue").alias("revenue"))
