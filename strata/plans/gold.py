@@ -211,7 +211,7 @@ def flat_sales_report(spark: SparkSession, source_dir: str, as_of: str = DEFAULT
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect), composed from the silver definitions.
+# The same results stated in plain SQL (DuckDB dialect), composed from the silver definitions.
 
 def _norm_sql(c: str) -> str:
     return f"upper(rtrim({c}, ' '))"

@@ -229,7 +229,7 @@ def recover_failed_load(spark: SparkSession, source_dir: str, root: str | None =
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the jobs' returned load logs.
+# The same results stated in plain SQL (DuckDB dialect) for the jobs' returned load logs.
 
 def _over_width_sql(table: str) -> str:
     conds = [f"coalesce(length({c}) > {w}, false)" for c, w in text_widths(SOURCE_SCHEMAS[table]).items()]

@@ -92,7 +92,7 @@ def approx_column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the exact profile.
+# The same results stated in plain SQL (DuckDB dialect) for the exact profile.
 
 def _profile_sql(table: str, schema: T.StructType) -> str:
     parts = []

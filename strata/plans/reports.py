@@ -372,7 +372,7 @@ def distinct_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# The same results stated in plain SQL (DuckDB dialect).
 
 _DATED = "silver_sales WHERE sls_order_dt IS NOT NULL"
 _MONTH = "CAST(date_trunc('month', {c}) AS DATE)"

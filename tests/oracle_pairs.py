@@ -1,4 +1,4 @@
-"""Pairs of (query function, reference SQL) found beside each other in the library.
+"""Pairs of (query function, plain-SQL statement of its result) found beside each other in the library.
 
 A module function ``name(spark, source_dir)`` is paired with the module's
 ``NAME_SQL`` constant when one exists.
