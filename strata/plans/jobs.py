@@ -172,6 +172,37 @@ def build_gold(spark: SparkSession, source_dir: str, root: str | None = None, as
 
 # --- full refresh and recovery ----------------------------------------------------------
 
+def build_reports_into(wh: Warehouse, silver, sources: SourceTables, as_of: str = DEFAULT_AS_OF) -> list[LogEntry]:
+    """Stores the reporting tables: flat sales report, monthly category revenue and
+    the type 2 dimensions.
+
+    The flat report joins silver sales to the stored dimensions, so its keys
+    are those of the stored fact; the monthly aggregate is computed from the
+    stored report.
+    """
+    from strata.plans.reports import monthly_category_revenue
+    from strata.plans.scd import customer_dimension_versions, product_dimension_versions
+
+    entries: list[LogEntry] = []
+    start = time.perf_counter()
+    table = "flat_sales_report"
+    try:
+        dims = {t: wh.table("gold", t) for t in ("dim_customers", "dim_products")}
+        entries.append(wh.write_timed(join_sales_to_dimensions(silver.sales, dims["dim_products"], dims["dim_customers"]), "reports", table))
+        table = "revenue_by_month_category"
+        report = wh.spark.read.parquet(entries[0].location)
+        entries.append(wh.write_timed(monthly_category_revenue(report), "reports", table))
+        table = "scd2_dim_customers"
+        entries.append(wh.write_timed(customer_dimension_versions(sources.customers), "reports", table))
+        table = "scd2_dim_products"
+        entries.append(wh.write_timed(product_dimension_versions(silver.products), "reports", table))
+    except Exception as err:
+        _fail(wh, "reports", table, start, err, as_of)
+        raise
+    wh.publish(entries, as_of)
+    return entries
+
+
 def store_scorecard(wh: Warehouse, source_dir: str, as_of: str) -> LogEntry:
     """Runs the quality suite and stores its scorecard, stamped with the run's as_of."""
     card = scorecard(quality_suite(wh.spark, source_dir, as_of)).withColumn("as_of", F.lit(as_of).cast("timestamp_ntz"))
@@ -181,7 +212,8 @@ def store_scorecard(wh: Warehouse, source_dir: str, as_of: str) -> LogEntry:
 
 
 def run_full_refresh(wh: Warehouse, source_dir: str, as_of: str = DEFAULT_AS_OF) -> Warehouse:
-    """Bronze, silver, gold and the quality checks in order, resuming an unfinished run."""
+    """Bronze, silver, gold, the reporting tables and the quality checks in order,
+    resuming an unfinished run."""
     spark = wh.spark
     unfinished = wh.unfinished_run() if wh.has_log() else None
     if unfinished:
@@ -199,6 +231,8 @@ def run_full_refresh(wh: Warehouse, source_dir: str, as_of: str = DEFAULT_AS_OF)
         load_silver_into(wh, SilverTables(sources, as_of), as_of)
     if "gold" not in done:
         build_gold_into(wh, StoredSilver.read(wh), as_of)
+    if "reports" not in done:
+        build_reports_into(wh, StoredSilver.read(wh), sources, as_of)
     if "audit" not in done:
         store_scorecard(wh, source_dir, as_of)
     _finish(wh, "warehouse_full_refresh", start, as_of)
@@ -228,6 +262,76 @@ def recover_failed_load(spark: SparkSession, source_dir: str, root: str | None =
     return wh.current().where(F.col("layer").isin(*LAYERS)).select("layer", "table_name", "location", "rows_written", "run_id")
 
 
+# --- delivered files -----------------------------------------------------------------
+
+class RejectShareExceeded(RuntimeError):
+    """More delivered lines failed parsing than the caller allows."""
+
+
+def load_deliveries_into(wh: Warehouse, lines: DataFrame, max_reject_share: float | None = None,
+                         as_of: str = DEFAULT_AS_OF) -> list[LogEntry]:
+    """Parses delivered lines into typed bronze tables and quarantines the rejects.
+
+    The quarantine is always stored, so rejected lines can be repaired. When
+    rejects exceed ``max_reject_share`` of the content lines (neither header
+    nor blank), the typed tables are not published and the load raises; the
+    previous typed tables stay current.
+    """
+    from strata.sources import landing
+
+    wh.create_layers()
+    start = time.perf_counter()
+    try:
+        rejected = wh.write_timed(landing.rejects(lines), "quarantine", "landing_rejects")
+        wh.publish([rejected], as_of)
+        typed = [
+            wh.write_timed(landing.sales_rows(lines), "bronze", "landing_sales"),
+            wh.write_timed(landing.customer_rows(lines), "bronze", "landing_customers"),
+        ]
+    except Exception as err:
+        _fail(wh, "bronze", "landing", start, err, as_of)
+        raise
+    content = rejected.rows_written + sum(e.rows_written for e in typed)
+    share = rejected.rows_written / content if content else 0.0
+    if max_reject_share is not None and share > max_reject_share:
+        err = RejectShareExceeded(f"{rejected.rows_written} of {content} delivered lines rejected ({share:.2%}), above {max_reject_share:.2%}")
+        _fail(wh, "bronze", "landing", start, err, as_of)
+        raise err
+    wh.publish(typed, as_of)
+    return [rejected, *typed]
+
+
+def load_deliveries(spark: SparkSession, source_dir: str, root: str | None = None,
+                    max_reject_share: float | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Loads delivered CSV lines into typed tables and the quarantine; returns the load log."""
+    from strata.sources.raw import read_landing
+
+    wh = warehouse_for(spark, source_dir, root)
+    start = time.perf_counter()
+    load_deliveries_into(wh, read_landing(spark, source_dir), max_reject_share, as_of)
+    _finish(wh, "load_deliveries", start, as_of)
+    return wh.run_entries(wh.run_id).where(F.col("layer") != "run").select("layer", "table_name", "rows_written", "status")
+
+
+def upsert_customer_changes(spark: SparkSession, source_dir: str, root: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Merges every valid delivered customer change into the stored silver customers.
+
+    The stored state starts from the base extract; each id ends with its
+    newest version (changed ids updated, new ids inserted). Applying the same
+    deliveries again gives the same table.
+    """
+    from strata.sources.raw import read_landing
+    from strata.streaming.customers import CustomerMerge
+    from strata.streaming.sales import QUARANTINE_SCHEMA, ensure_table
+
+    wh = Warehouse(spark, root or default_root(spark, source_dir), register_tables=False)
+    merge = CustomerMerge(wh, as_of, name="upsert_customer_changes")
+    merge.initialise(SourceTables(spark, source_dir).customers)
+    ensure_table(spark, merge.quarantine, QUARANTINE_SCHEMA)
+    merge.merge_batch(read_landing(spark, source_dir), int(time.time() * 1000))
+    return merge.silver()
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in plain SQL (DuckDB dialect) for the jobs' returned load logs.
 
@@ -280,3 +384,30 @@ def _full_refresh_sql() -> str:
 
 
 WAREHOUSE_FULL_REFRESH_SQL = _full_refresh_sql()
+
+
+def _deliveries_sql() -> str:
+    from strata.plans.deliveries import LANDING_PARSED_CTE
+
+    return f"""
+WITH {LANDING_PARSED_CTE},
+counted AS (
+  SELECT count(*) FILTER (WHERE NOT is_header AND NOT is_blank AND NOT is_valid) AS rejected,
+         count(*) FILTER (WHERE source = 'sales_details' AND NOT is_header AND NOT is_blank AND is_valid) AS sales,
+         count(*) FILTER (WHERE source = 'cust_info' AND NOT is_header AND NOT is_blank AND is_valid) AS customers
+  FROM landing_checked)
+SELECT 'quarantine' AS layer, 'landing_rejects' AS table_name, rejected AS rows_written, 'ok' AS status FROM counted
+UNION ALL SELECT 'bronze', 'landing_sales', sales, 'ok' FROM counted
+UNION ALL SELECT 'bronze', 'landing_customers', customers, 'ok' FROM counted"""
+
+
+LOAD_DELIVERIES_SQL = _deliveries_sql()
+
+
+def _upsert_sql() -> str:
+    from strata.plans.deliveries import UPSERT_CUSTOMER_CHANGES_SQL
+
+    return UPSERT_CUSTOMER_CHANGES_SQL
+
+
+UPSERT_CUSTOMER_CHANGES_SQL = _upsert_sql()

@@ -35,13 +35,17 @@ def _sum_long(c) -> F.Column:
 
 # --- star-schema reports ------------------------------------------------------------
 
-def revenue_by_month_category(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Monthly lines, quantity and revenue per product category."""
-    rows = _gold(spark, source_dir, as_of).report_rows
+def monthly_category_revenue(rows: DataFrame) -> DataFrame:
+    """Monthly lines, quantity and revenue per product category of flat report rows."""
     return rows.groupBy(dates.month_start("order_date").alias("order_month"), "product_category").agg(
         F.count(F.lit(1)).alias("lines"), _sum_long("quantity").alias("quantity"), _sum_long("sales_amount").alias("revenue"))
 
 
+def revenue_by_month_category(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Monthly lines, quantity and revenue per product category."""
+    return monthly_category_revenue(_gold(spark, source_dir, as_of).report_rows)
+
+
 def revenue_rollup_category(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Revenue by subcategory with category subtotals and a grand total."""
     rows = _gold(spark, source_dir, as_of).report_rows

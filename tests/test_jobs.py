@@ -85,3 +85,29 @@ def test_bronze_quarantines_over_width_rows(spark, tmp_path):
     raw = SourceTables(spark, source)
     for name, r in out.items():
         assert r.rows_read == raw.table(name).count()
+
+
+def test_delivery_load_fails_above_the_reject_share_and_keeps_the_quarantine(spark, tmp_path):
+    source = data_dir("odd")
+    root = str(tmp_path / "wh")
+    with pytest.raises(jobs.RejectShareExceeded):
+        jobs.load_deliveries(spark, source, root=root, max_reject_share=0.0)
+    wh = Warehouse(spark, root)
+    assert wh.current_location("bronze", "landing_sales") is None
+    assert wh.table("quarantine", "landing_rejects").count() > 0
+    log = {r.table_name: r.rows_written for r in jobs.load_deliveries(spark, source, root=root, max_reject_share=0.5).collect()}
+    assert set(log) == {"landing_rejects", "landing_sales", "landing_customers"}
+
+
+def test_full_refresh_stores_reporting_tables(spark, tmp_path):
+    source = data_dir("sf0.001")
+    root = str(tmp_path / "wh")
+    jobs.warehouse_full_refresh(spark, source, root=root)
+    wh = Warehouse(spark, root)
+    fact = wh.table("gold", "fact_sales")
+    report = wh.table("reports", "flat_sales_report")
+    assert report.count() == fact.count()
+    assert _rows(report.select(*fact.columns)) == _rows(fact)
+    for t in ("revenue_by_month_category", "scd2_dim_customers", "scd2_dim_products"):
+        assert wh.table("reports", t).count() > 0
+    assert wh.table("audit", "dq_scorecard").count() == 19
