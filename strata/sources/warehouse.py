@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LAYERS = ("bronze", "silver", "gold")
+# Version of the folder layout under a default root; a new layout starts afresh
+# instead of resuming tables or stream state written by an older one.
+LAYOUT_VERSION = "v1"
 
 LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -48,11 +51,11 @@ def default_root(spark: SparkSession, source_dir: str | None = None) -> str:
     With a ``source_dir`` the root is specific to that source, so warehouses
     built from different inputs never mix.
     """
-    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/strata-{LAYOUT_VERSION}"
     if source_dir is None:
-        return f"{base}/strata"
+        return base
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{base}/strata/{tag}"
+    return f"{base}/{tag}"
 
 
 def stream_checkpoint_root(spark: SparkSession, root: str) -> str:

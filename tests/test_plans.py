@@ -37,7 +37,11 @@ def test_newest_customer_is_limited_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
-def test_surrogate_keys_range_partition_the_rows(spark):
+def test_surrogate_keys_read_the_materialised_ranges(spark):
     df = gold.dim_products(spark, data_dir("sf0.001"))
-    lineage = df._jdf.queryExecution().toString()
-    assert "RangePartitioning" in lineage or "rangepartitioning" in lineage or "LogicalRDD" in lineage
+    plan = _plan(df)
+    # Rows come from the range-sorted copy in the checkpoint folder, joined to
+    # the per-range offsets; no window over the rows themselves.
+    assert any("surrogate-keys-" in f for f in df.inputFiles())
+    assert "BroadcastHashJoin" in plan
+    assert plan.count("Window") == 1
