@@ -266,10 +266,12 @@ def cohort_retention(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_
     with_cohort = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("sls_cust_id")))
     since = (_month_index("month") - _month_index("cohort_month")).cast("int")
     counts = with_cohort.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active_customers"))
-    sizes = counts.where(F.col("months_since") == 0).select("cohort_month", F.col("active_customers").alias("cohort_size"))
-    return counts.join(sizes, "cohort_month").select(
-        "cohort_month", "months_since", "active_customers", "cohort_size",
-        (F.col("active_customers") / F.col("cohort_size")).alias("retention"))
+    # Every customer is active in its cohort month, so the size is the count at 0;
+    # the window runs over (cohort, month) pairs, a table bounded by the calendar.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.select(
+        "cohort_month", "months_since", "active_customers", size.alias("cohort_size"),
+        (F.col("active_customers") / size).alias("retention"))
 
 
 def revenue_running_total(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
