@@ -192,8 +192,11 @@ class Warehouse:
         return self.log().where(F.col("run_id") == run_id)
 
     def unfinished_run(self) -> str | None:
-        """The latest run that logged tables but never logged its completion."""
-        log = self.log()
+        """The latest load run that logged tables but never logged its completion.
+
+        Stream publishes (layer ``stream``) are not load runs and are ignored.
+        """
+        log = self.log().where(F.col("layer") != "stream")
         runs = log.groupBy("run_id").agg(
             F.max("logged_at").alias("last"),
             F.max(F.when((F.col("layer") == "run") & (F.col("status") == "done"), 1).otherwise(0)).alias("done"),
