@@ -56,8 +56,10 @@ def _finish(wh: Warehouse, job: str, start: float, as_of: str) -> None:
 def load_bronze_into(wh: Warehouse, sources: SourceTables, as_of: str = DEFAULT_AS_OF) -> list[LogEntry]:
     """Loads the six raw extracts unchanged into bronze; over-width rows go to a reject table.
 
-    Rows read = rows written + rows rejected, both counted from the written
-    files, so the source is scanned once per output and never counted apart.
+    Each source is scanned once: rows are written in one job, partitioned by
+    whether they fit their widths, and the two partitions become the bronze
+    table and its reject table. Rows read = rows written + rows rejected,
+    both counted from the written files.
     """
     wh.create_layers()
     entries: list[LogEntry] = []
@@ -65,15 +67,24 @@ def load_bronze_into(wh: Warehouse, sources: SourceTables, as_of: str = DEFAULT_
     for table in SOURCE_TABLES:
         start = time.perf_counter()
         try:
-            flagged = sources.table(table).withColumn("_over_width", over_width(SOURCE_SCHEMAS[table]))
-            path, written = wh.write(flagged.where(~F.col("_over_width")).drop("_over_width"), "bronze", table)
-            rej_path, rejected = wh.write(flagged.where(F.col("_over_width")).drop("_over_width"), "quarantine", f"{table}_over_width")
+            schema = SOURCE_SCHEMAS[table]
+            path = wh.location("bronze", table)
+            flagged = sources.table(table).withColumn("over_width", over_width(schema))
+            flagged.write.mode("overwrite").partitionBy("over_width").parquet(path)
+            written_path, rejected_path = f"{path}/over_width=false", f"{path}/over_width=true"
+            # One row per written partition; the flag comes back from the folder name.
+            counts = {str(r["over_width"]).lower() == "true": r["count"]
+                      for r in wh.spark.read.parquet(path).groupBy("over_width").count().collect()}
+            for part, present in ((written_path, counts.get(False)), (rejected_path, counts.get(True))):
+                if not present:
+                    wh.spark.createDataFrame([], schema).write.mode("overwrite").parquet(part)
+            written, rejected = counts.get(False, 0), counts.get(True, 0)
         except Exception as err:
             _fail(wh, "bronze", table, start, err, as_of)
             raise
         seconds = round(time.perf_counter() - start, 3)
-        entries.append(LogEntry("bronze", table, path, written, "ok", seconds, rows_read=written + rejected, rows_rejected=rejected))
-        rejects.append(LogEntry("quarantine", f"{table}_over_width", rej_path, rejected, "ok", 0.0))
+        entries.append(LogEntry("bronze", table, written_path, written, "ok", seconds, rows_read=written + rejected, rows_rejected=rejected))
+        rejects.append(LogEntry("quarantine", f"{table}_over_width", rejected_path, rejected, "ok", 0.0))
     wh.publish(entries + rejects, as_of)
     return entries
 
