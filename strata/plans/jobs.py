@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.checks import quality_suite, scorecard
-from strata.plans.gold import GoldTables, build_dim_customers, build_dim_products, join_sales_to_dimensions, FACT_COLUMNS
+from strata.plans.gold import FACT_COLUMNS, build_dim_customers, build_dim_products, join_sales_to_dimensions
 from strata.plans.silver import DEFAULT_AS_OF, SilverTables
 from strata.sources.raw import SourceTables
 from strata.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES, text_widths

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions import dates
 from strata.functions.text import key_norm
 from strata.plans.gold import GOLD_CTES, GoldTables
-from strata.plans.silver import DEFAULT_AS_OF, SILVER_CTES, SilverTables, silver_tables
+from strata.plans.silver import DEFAULT_AS_OF, SILVER_CTES, silver_tables
 from strata.sources.raw import SourceTables
 
 # Age bands of the age report: (label, lowest age included), ascending.
