@@ -29,7 +29,7 @@ def fingerprint(text: Column) -> Column:
     words = F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(_SPACES)), r"[\x20\x09-\x0D]+")
     place, high = (1 << PLACE_BITS) - 1, ~((1 << PLACE_BITS) - 1)
 
-    def packed(words: Column) -> Column:
+    def sorted_kmers(words: Column) -> Column:
         kmers = F.transform(words, lambda w, i: F.xxhash64(w, *(F.get(words, i + k) for k in range(1, LENGTH))).bitwiseAND(F.lit(high)).bitwiseOR(i.cast("long")))
         return F.sort_array(F.slice(kmers, 1, F.greatest(F.size(words) - (LENGTH - 1), F.lit(1))))
 
@@ -53,10 +53,19 @@ def fingerprint(text: Column) -> Column:
 
         return F.array_join(F.transform(F.filter(F.transform(kmers, element), lambda e: e.isNotNull()), lambda e: F.substring(e, 2, 6)), " ")
 
-    whole = let(let(let(words, packed), smallest), elements)
+    whole = let(let(let(words, sorted_kmers), smallest), elements)
     return F.when(F.btrim(F.coalesce(text, F.lit("")), F.lit(_SPACES)) == "", F.lit("")).otherwise(whole)
 
 
+def packed(fingerprint: Column) -> Column:
+    """A fingerprint in half as many bytes, for shuffles."""
+    return F.unhex(F.translate(fingerprint, " ", ""))
+
+
+def unpacked(fingerprint: Column) -> Column:
+    return F.rtrim(F.regexp_replace(F.lower(F.hex(fingerprint)), "(.{6})", "$1 "))
+
+
 def likeness(one: Column, other: Column) -> Column:
     """The share of equal elements among the bins that either fingerprint fills, from 0 to 1; two empty ones are equal."""
 
@@ -95,12 +104,15 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     tables = SharedTables(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     pairs = tables.keep("pairs", with_next(docs, tables))
-    marked = docs.withColumn("fingerprint", fingerprint(F.col("text"))).repartition("doc_id")
+    marked = docs.withColumn("fingerprint", packed(fingerprint(F.col("text")))).repartition("doc_id")
     after = marked.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"), F.col("fingerprint").alias("next_fingerprint"))
     rows = marked.join(pairs, "doc_id").join(after, "next_id")
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    rows = rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("edited"))
+    rows = rows.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"),
+        *(unpacked(F.col(name)).alias(name) for name in ("fingerprint", "next_fingerprint")),
+    )
     rows = rows.select("*", F.inline(F.array(let(F.col("edited"), lambda e: F.struct(F.sha2(e, 256).alias("edited_sha256"), fingerprint(e).alias("edited_fingerprint"))))))
     return rows.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
