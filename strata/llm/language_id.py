@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from strata.llm.byte_words import byte_table, slices, span_hashes
 
 #: About so many texts of each language are used for training, or all if there are fewer.
-TRAINING_TEXTS = 4000
+TRAINING_TEXTS = 1000
 #: What each piece's count begins with.
 PRIOR_COUNT = 0.5
 #: Characters of a word that are scored together; a longer word is scored in parts.
 PART_CHARS = 60
 #: Words whose scores a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 #: The prediction for a text without letters.
 UNDETERMINED = "und"
 
@@ -32,15 +32,32 @@ _PER_BYTE = 32.0
 
 
 class Vocabulary(NamedTuple):
-    """Sorted hashes of the pieces, which include every single byte, and the length of the longest in bytes."""
+    """Sorted hashes of the pieces, which include every single byte, and the length of the longest in bytes.
+
+    ``begins`` tells which first 20 bits any piece's hash has, so that most
+    other strings need no search.
+    """
 
     pieces: np.ndarray
     longest: int
+    begins: np.ndarray
+
+    @classmethod
+    def of(cls, pieces: set[bytes]) -> Vocabulary:
+        names = sorted(pieces | {bytes([b]) for b in range(256)})
+        ends = np.cumsum([len(p) for p in names])
+        hashes = np.unique(span_hashes(np.frombuffer(b"".join(names), np.uint8))(np.append(0, ends[:-1]), ends))
+        begins = np.zeros(1 << 20, bool)
+        begins[hashes >> np.uint64(44)] = True
+        return cls(hashes, max(map(len, names)), begins)
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each piece from 1; 0 for what is none."""
-        at = np.minimum(np.searchsorted(self.pieces, hashes), len(self.pieces) - 1)
-        return np.where(self.pieces[at] == hashes, at + 1, 0)
+        found = np.zeros(len(hashes), np.int32)
+        some = np.flatnonzero(self.begins[hashes >> np.uint64(44)])
+        at = np.minimum(np.searchsorted(self.pieces, hashes[some]), len(self.pieces) - 1)
+        found[some] = np.where(self.pieces[at] == hashes[some], at + 1, 0)
+        return found
 
 
 class LanguageModel(NamedTuple):
@@ -57,11 +74,7 @@ def public_vocabulary(path: str | None = None) -> Vocabulary:
 
     model = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     names = (model.id_to_piece(i).replace("▁", " ") for i in range(model.get_piece_size()))
-    pieces = {p.encode() for p in names if p == p.lower() and p.strip() and not _NO_LETTERS.search(p.strip())}
-    pieces |= {bytes([b]) for b in range(256)}
-    data = np.frombuffer(b"".join(sorted(pieces)), np.uint8)
-    ends = np.cumsum([len(p) for p in sorted(pieces)])
-    return Vocabulary(np.unique(span_hashes(data)(np.append(0, ends[:-1]), ends)), max(map(len, pieces)))
+    return Vocabulary.of({p.encode() for p in names if p == p.lower() and p.strip() and not _NO_LETTERS.search(p.strip())})
 
 
 class Parts(NamedTuple):
@@ -177,6 +190,15 @@ def train(labelled: DataFrame, vocabulary: Vocabulary | None = None, texts: int
 class Scorer:
     """Scores words, and remembers them by their hashes."""
 
+    _last: Scorer | None = None
+
+    @classmethod
+    def of(cls, model: LanguageModel) -> Scorer:
+        """The worker's scorer for this model, with the words that it remembers."""
+        if cls._last is None or cls._last.model is not model:
+            cls._last = cls(model)
+        return cls._last
+
     def __init__(self, model: LanguageModel) -> None:
         self.model = model
         self.hashes = np.zeros(0, np.uint64)
@@ -213,7 +235,7 @@ class Scorer:
 
 def _predicting(model):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(model.value)
+        scorer = Scorer.of(model.value)
         names = pa.array([*model.value.languages, UNDETERMINED], pa.string())
         for batch in batches:
             best, score = scorer.best(batch.column("text"))
@@ -239,7 +261,7 @@ def in_known_language(docs: DataFrame, model: LanguageModel, least_score: float
     shared, column, none = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text"), len(model.languages)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(shared.value)
+        scorer = Scorer.of(shared.value)
         for batch in batches:
             best, score = scorer.best(batch.column(column))
             yield batch.filter(pa.array((best < none) & (score >= least_score)))
