@@ -14,11 +14,8 @@ BLOCK = 256
 
 
 def _bit_lengths(values: np.ndarray) -> np.ndarray:
-    lengths, rest = np.zeros(len(values), np.int64), values.copy()
-    while rest.any():
-        lengths += rest > 0
-        rest >>= np.uint64(1)
-    return lengths
+    """How many bits each integer needs; one more for some above 2**53, which a double rounds up."""
+    return np.frexp(values.astype(np.float64))[1].astype(np.int64)
 
 
 def _cut(bits: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,24 +4,27 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.llm import simple8b
 from strata.llm.shared import SharedTables
 
 #: The end of a document.
 END = 2
 #: Text that one row of a file covers; a longer document has a row of its own.
-ROW_CHARS = 1 << 20
+ROW_BYTES = 4 << 20
 #: Different words whose ids a Python worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 #: Each file of the table is a range of the order, and each row a run of whole documents. ``ends`` are the documents' ends in
 #: ids from the start of the row, ``blocks`` the blocks' beginnings in words, and ``words`` are little-endian.
@@ -31,11 +34,28 @@ FILE_SCHEMA = "file int, row int, doc_ids array<long>, ends array<long>, blocks
 _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 
 
-class Encoder:
-    """Token ids as little-endian 32-bit integers, encoding each different word only once.
+# After letters, these are always apart and one piece each.
+_MARKS = frozenset(".,;:!?")
+
+
+class Letters(dict):
+    """How the tokenizer spells each letter before it looks for pieces, by code point."""
+
+    def __init__(self, split) -> None:
+        super().__init__()
+        self.split = split
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.split(chr(code))[0][0]
+        return self[code]
+
+
+class Encoder(dict):
+    """Token ids of words, as little-endian 32-bit integers; each word stands after a space.
 
     The tokenizer must split text before every single space, as byte-level BPE
-    does, so that a word and the space before it always get the same ids.
+    does, so that a word and the space before it always get the same ids. A
+    word is split and encoded when it is first met.
     """
 
     _of: dict[str, Encoder] = {}
@@ -44,55 +64,53 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.split, self.model = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model
+        self.letters = Letters(self.split)
+        self.marks = {m: struct.pack("<I", *self.tokenizer.encode(m, add_special_tokens=False).ids) for m in _MARKS}
 
     @classmethod
     def of(cls, definition: str) -> Encoder:
+        """The worker's encoder, with the words that it remembers."""
         if definition not in cls._of:
             cls._of = {definition: cls(definition)}
         return cls._of[definition]
 
-    def _plain(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [None if _INNER_SPACE.search(t) else t.split(" ") for t in texts]
-        fresh = list(set().union(*(s[1:] for s in split if s)) - self.known.keys())
-        own = dict(zip(fresh, self._plain([" " + w for w in fresh]), strict=True))
-        if len(self.known) < REMEMBERED:
-            self.known |= own
-            own = self.known
-        elif own:
-            own = _Both(own, self.known)
+    def __missing__(self, word: str) -> bytes:
+        stem, last = word[:-1], word[-1:]
+        if last in _MARKS and stem.isalpha():
+            packed = self[stem] + self.marks[last]
         else:
-            own = self.known
-        first = iter(self._plain([s[0] if s else t for s, t in zip(split, texts, strict=True)]))
-        return [next(first) + b"".join(map(own.__getitem__, s[1:])) if s else next(first) for s in split]
+            spelled = " " + word
+            if word.isalpha() and (word.isascii() or max(word) < "\u0250"):  # Latin letters are never split
+                ids = [token.id for token in self.model.tokenize(spelled.translate(self.letters))]
+            else:
+                ids = [token.id for part, _ in self.split(spelled) for token in self.model.tokenize(part)]
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) < REMEMBERED:
+            self[word] = packed
+        return packed
 
-
-class _Both(dict):
-    def __init__(self, own: dict, more: dict) -> None:
-        super().__init__(own)
-        self.more = more
-
-    def __missing__(self, key: str) -> bytes:
-        return self.more[key]
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [[t] if _INNER_SPACE.search(t) else t.split(" ") for t in texts]
+        first = self.tokenizer.encode_batch_fast([words[0] for words in split], add_special_tokens=False)
+        return [
+            struct.pack(f"<{len(e.ids)}I", *e.ids) + b"".join(map(self.__getitem__, words[1:])) for e, words in zip(first, split, strict=True)
+        ]
 
 
 def _encoding(definition):
-    from strata.llm import simple8b
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, file, row = Encoder.of(definition.value), TaskContext.get().partitionId(), 0
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
-            size = list(accumulate((len(x) for x in batch.column("text").to_pylist()), initial=0))
+            size = [0, *pc.cumulative_sum(pc.binary_length(batch.column("text")).cast(pa.int64())).to_pylist()]
             begin = 0
             while begin < len(batch):
                 stop = begin + 1
-                while stop < len(batch) and size[stop + 1] - size[begin] <= ROW_CHARS:
+                while stop < len(batch) and size[stop + 1] - size[begin] <= ROW_BYTES:
                     stop += 1
                 ids = [x + end for x in encoder.encode(batch.column("text")[begin:stop].to_pylist())]
                 words, blocks = simple8b.encode(np.frombuffer(b"".join(ids), "<u4").astype(np.uint64))
@@ -120,31 +138,28 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     rows.mapInArrow(_encoding(definition), FILE_SCHEMA).write.parquet(path)
 
 
-def read_ids(doc_ids: list[int], ends: list[int], blocks: np.ndarray, words: bytes) -> Iterator[tuple[int, np.ndarray]]:
-    """Each document of a row with its token ids."""
-    from strata.llm import simple8b
-
-    ids = simple8b.decode(np.frombuffer(words, "<u8"), blocks, ends[-1])
+def read_ids(doc_ids: list[int], ends: list[int], blocks: list[int], words: bytes) -> Iterator[tuple[int, np.ndarray]]:
+    """Each document of a stored row with its token ids."""
+    ids = simple8b.decode(np.frombuffer(words, "<u8"), np.array(blocks), ends[-1])
     for doc_id, begin, end in zip(doc_ids, [0, *ends[:-1]], ends, strict=True):
         yield doc_id, ids[begin:end]
 
 
 def _summing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for r in range(len(batch)):
-            row = {name: batch.column(name)[r] for name in batch.schema.names}
-            begin, found = 0, []
-            for doc_id, ids in read_ids(row["doc_ids"].as_py(), row["ends"].as_py(), np.array(row["blocks"].as_py()), row["words"].as_py()):
-                found.append((doc_id, row["file"].as_py(), row["row"].as_py(), begin, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
-                begin += len(ids)
-            yield pa.RecordBatch.from_pylist(
-                [dict(zip(_SUMMARY.names, x, strict=True)) for x in found], schema=_SUMMARY
+        for row in range(len(batch)):
+            file, number, doc_ids, ends, blocks, words = (batch.column(k)[row] for k in range(batch.num_columns))
+            ends = ends.values.to_numpy()
+            begins = np.append(0, ends[:-1])
+            ids = memoryview(simple8b.decode(np.frombuffer(words.as_buffer(), "<u8"), blocks.values.to_numpy(), int(ends[-1])).astype("<u4").tobytes())
+            sums = [zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
+            same = [pa.repeat(x, len(ends)) for x in (file, number)]
+            yield pa.RecordBatch.from_arrays(
+                [doc_ids.values, *same, pa.array(begins), pa.array(ends - begins), pa.array(sums, pa.int64())],
+                ["doc_id", "file", "row", "begin", "n_tokens", "ids_crc32"],
             )
 
 
-_SUMMARY = pa.schema([("doc_id", pa.int64()), ("file", pa.int32()), ("row", pa.int32()), ("begin", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())])
-
-
 def read_token_summary(spark: SparkSession, path: str) -> DataFrame:
     """Rows (doc_id, start, n_tokens, ids_crc32) of the files below ``path``, decoded in full.
 
