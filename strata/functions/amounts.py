@@ -18,11 +18,6 @@ def _as_int(c: Column) -> Column:
     return c.try_cast("int")
 
 
-def expected_amount(quantity: str | Column, price: str | Column) -> Column:
-    """quantity x |price|, computed exactly in 64 bits."""
-    return _as_int(col(quantity).cast("long") * F.abs(col(price).cast("long")))
-
-
 def repaired_amount(amount: str | Column, quantity: str | Column, price: str | Column) -> Column:
     """quantity x |price| when the amount is NULL, not positive or inconsistent;
     otherwise the amount. A comparison with NULL is not true, so a positive

@@ -63,11 +63,6 @@ def month_start(c: str | Column) -> Column:
     return F.trunc(col(c), "month")
 
 
-def whole_years_between(start: str | Column, end: Column) -> Column:
-    """Completed years from ``start`` to ``end`` (an age)."""
-    return F.floor(F.months_between(end, col(start)) / F.lit(12)).cast("int")
-
-
 def as_timestamp(value: str | dt.datetime) -> Column:
     """A timestamp literal without time zone."""
     if isinstance(value, str):

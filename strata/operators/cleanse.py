@@ -22,16 +22,6 @@ def drop_null_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     return df if cond is None else df.where(cond)
 
 
-def trim_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Strips outer spaces (only the space character); NULL stays NULL."""
-    return df.withColumns({c: text.trim_spaces(c) for c in cols})
-
-
-def decode_codes(df: DataFrame, column: str, mapping: Mapping[str, str]) -> DataFrame:
-    """Trims, upper-cases and decodes a code column; unknown codes and NULL become 'n/a'."""
-    return df.withColumn(column, text.decode_code(column, mapping))
-
-
 def split_composite_key(df: DataFrame, column: str, prefix_col: str, prefix_len: int = 5, rest_from: int = 7) -> DataFrame:
     """Splits a composite key by position, not by delimiter.
 
@@ -43,46 +33,3 @@ def split_composite_key(df: DataFrame, column: str, prefix_col: str, prefix_len:
         prefix_col: F.translate(F.substring(c, 1, prefix_len), "-", "_"),
         column: F.substring(c, rest_from, 2**31 - 1),
     })
-
-
-def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replaces NULL by a default per column; other values, negatives included, are kept."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
-
-
-def parse_int_dates(df: DataFrame, cols: Iterable[str], strict: bool = False) -> DataFrame:
-    """Parses ``yyyymmdd`` integer columns into dates (see ``dates.parse_int_date``)."""
-    return df.withColumns({c: dates.parse_int_date(c, strict) for c in cols})
-
-
-def repair_sales_amounts(df: DataFrame, amount: str, quantity: str, price: str) -> DataFrame:
-    """Repairs amount and unit price together, both from the raw values."""
-    return df.withColumns({
-        amount: amounts.repaired_amount(amount, quantity, price),
-        price: amounts.derived_price(amount, quantity, price),
-    })
-
-
-def strip_key_prefix(df: DataFrame, column: str, prefix: str) -> DataFrame:
-    """Removes one leading ``prefix`` (any case); no trimming."""
-    return df.withColumn(column, text.strip_prefix(column, prefix))
-
-
-def null_future_dates(df: DataFrame, column: str, as_of: Column) -> DataFrame:
-    """NULLs dates later than ``as_of``; there is no lower bound."""
-    return df.withColumn(column, F.when(F.col(column) <= as_of, F.col(column)))
-
-
-def remove_key_separators(df: DataFrame, column: str, chars: str = "-") -> DataFrame:
-    """Deletes every separator character from a key."""
-    return df.withColumn(column, text.delete_chars(column, chars))
-
-
-def stamp_load_time(df: DataFrame, as_of, column: str = "dwh_create_date") -> DataFrame:
-    """Adds the run's load timestamp to every row."""
-    return df.withColumn(column, dates.as_timestamp(as_of))
-
-
-def project_columns(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
-    """Selects and names output columns: ``{output_name: source column or expression}``."""
-    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])

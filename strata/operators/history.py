@@ -39,12 +39,6 @@ def close_validity_ranges(df: DataFrame, keys: Sequence[str], start: str, end: s
     return df.withColumn(end, F.date_sub(F.lead(F.col(start)).over(w), 1))
 
 
-def version_numbers(df: DataFrame, keys: Sequence[str], start: str, tiebreak: Sequence[str], value: str, number: str, previous: str) -> DataFrame:
-    """Adds each version's position in its history and the previous version's ``value``."""
-    w = Window.partitionBy(*keys).orderBy(asc(start), *[asc(c) for c in tiebreak])
-    return df.withColumns({number: F.row_number().over(w).cast("int"), previous: F.lag(F.col(value)).over(w)})
-
-
 def current_versions(df: DataFrame, end: str) -> DataFrame:
     """Keeps open-ended (current) versions."""
     return df.where(F.col(end).isNull())

@@ -81,18 +81,3 @@ def assign_surrogate_keys(df: DataFrame, order: Sequence[str | Column], name: st
         .withColumn(name, (F.col("_sk_offset") + F.col("_sk_local") + 1).cast("long"))
         .drop("_sk_pos", "_sk_range", "_sk_local", "_sk_offset")
     )
-
-
-def key_equals(left: Column, right: Column) -> Column:
-    """Text-key equality ignoring case and trailing spaces."""
-    return key_norm(left) == key_norm(right)
-
-
-def left_join_on_key(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Left outer equi-join on a normalised text key; every match gives a row.
-
-    No hint: the planner broadcasts a side only when its estimated size is
-    under the broadcast threshold and otherwise sort-merges, and adaptive
-    execution re-plans from runtime sizes and splits skewed partitions.
-    """
-    return left.join(right, key_equals(left[left_key], right[right_key]), "left")

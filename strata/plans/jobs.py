@@ -24,6 +24,7 @@ from strata.sources.raw import SourceTables
 from strata.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES, text_widths
 from strata.sources.warehouse import LAYERS, LogEntry, Warehouse, default_root
 
+FULL_REFRESH = "warehouse_full_refresh"
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
 
@@ -43,7 +44,7 @@ def over_width(schema) -> F.Column:
 
 
 def _fail(wh: Warehouse, layer: str, table: str, start: float, err: Exception, as_of: str) -> None:
-    wh.append_log([LogEntry(layer, table, None, None, "failed", round(time.perf_counter() - start, 3), error=f"{type(err).__name__}: {err}"[:2000])], as_of)
+    wh.append_log([LogEntry(layer, table, None, None, "failed", round(time.perf_counter() - start, 3), error=f"{type(err).__name__}: {err}")], as_of)
 
 
 def _finish(wh: Warehouse, job: str, start: float, as_of: str) -> None:
@@ -226,10 +227,12 @@ def run_full_refresh(wh: Warehouse, source_dir: str, as_of: str = DEFAULT_AS_OF)
     """Bronze, silver, gold, the reporting tables and the quality checks in order,
     resuming an unfinished run."""
     spark = wh.spark
-    unfinished = wh.unfinished_run() if wh.has_log() else None
+    unfinished = wh.unfinished_refresh(FULL_REFRESH, source_dir, as_of)
+    done = set()
     if unfinished:
         wh.run_id = unfinished
-    done = set()
+    else:
+        wh.append_log([LogEntry("run", FULL_REFRESH, source_dir, None, "started", 0.0)], as_of)
     if unfinished:
         published = wh.run_entries(wh.run_id).where(F.col("status") == "ok").select("layer").distinct().collect()
         done = {r["layer"] for r in published}
@@ -246,7 +249,7 @@ def run_full_refresh(wh: Warehouse, source_dir: str, as_of: str = DEFAULT_AS_OF)
         build_reports_into(wh, StoredSilver.read(wh), sources, as_of)
     if "audit" not in done:
         store_scorecard(wh, source_dir, as_of)
-    _finish(wh, "warehouse_full_refresh", start, as_of)
+    _finish(wh, FULL_REFRESH, start, as_of)
     return wh
 
 
@@ -264,11 +267,8 @@ def recover_failed_load(spark: SparkSession, source_dir: str, root: str | None =
     and the run that wrote it.
     """
     wh = warehouse_for(spark, source_dir, root)
-    if wh.has_log():
-        wh.recover()
-        if wh.unfinished_run():
-            run_full_refresh(wh, source_dir, as_of)
-    else:
+    nothing_loaded = wh.recover().isEmpty()
+    if nothing_loaded or wh.unfinished_refresh(FULL_REFRESH, source_dir, as_of):
         run_full_refresh(wh, source_dir, as_of)
     return wh.current().where(F.col("layer").isin(*LAYERS)).select("layer", "table_name", "location", "rows_written", "run_id")
 
@@ -337,10 +337,11 @@ def upsert_customer_changes(spark: SparkSession, source_dir: str, root: str | No
 
     wh = Warehouse(spark, root or default_root(spark, source_dir), register_tables=False)
     merge = CustomerMerge(wh, as_of, name="upsert_customer_changes")
-    merge.initialise(SourceTables(spark, source_dir).customers)
+    customers = SourceTables(spark, source_dir).customers
+    merge.initialise(customers)
     ensure_table(spark, merge.quarantine, QUARANTINE_SCHEMA)
     merge.merge_batch(read_landing(spark, source_dir), int(time.time() * 1000))
-    return merge.silver()
+    return merge.store(customers)
 
 
 # ---------------------------------------------------------------------------

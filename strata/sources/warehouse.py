@@ -6,9 +6,9 @@ append to the load log. Readers and recovery take the location of each
 table's latest successful log entry, so a failed or stopped load never
 exposes a partial table and the previous version stays in place.
 
-The load log itself is an append-only Parquet table: each publish writes one
-small file holding that layer's entries, so it is committed whole or not at
-all. Old table versions are kept; retention is left to the operator.
+The load log is a folder of small Parquet tables: each publish writes one of
+its own with that layer's entries, so it is committed whole or not at all, and
+jobs that publish at the same time do not touch each other's files. Old table versions are kept; retention is left to the operator.
 """
 
 from __future__ import annotations
@@ -58,6 +58,18 @@ def default_root(spark: SparkSession, source_dir: str | None = None) -> str:
     return f"{base}/{tag}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(where)
+
+
+def stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet files anywhere below ``path``; no rows if there is no such folder. Other errors are raised."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+
+
 def stream_checkpoint_root(spark: SparkSession, root: str) -> str:
     """Base folder of streaming checkpoints: the session's setting, else beside the tables."""
     configured = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
@@ -130,7 +142,7 @@ class Warehouse:
             for e in entries
         ]
         if rows:
-            self.spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+            self.spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1).write.parquet(f"{self.log_path}/{uuid.uuid4().hex}")
 
     def publish(self, entries: list[LogEntry], as_of: str | None = None) -> None:
         """Makes a layer's freshly written tables current, all together."""
@@ -146,17 +158,7 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {layer}.{table} USING parquet LOCATION '{location}'")
 
     def log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return self.spark.createDataFrame([], LOAD_LOG_SCHEMA)
-
-    def has_log(self) -> bool:
-        try:
-            self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self.log_path).limit(1).count()
-            return True
-        except Exception:
-            return False
+        return stored(self.spark, self.log_path, LOAD_LOG_SCHEMA)
 
     def current(self) -> DataFrame:
         """The latest successful entry per (layer, table): the tables' good state."""
@@ -191,17 +193,9 @@ class Warehouse:
     def run_entries(self, run_id: str) -> DataFrame:
         return self.log().where(F.col("run_id") == run_id)
 
-    def unfinished_run(self) -> str | None:
-        """The latest load run that logged tables but never logged its completion.
-
-        Stream publishes (layer ``stream``) are not load runs and are ignored.
-        """
-        log = self.log().where(F.col("layer") != "stream")
-        runs = log.groupBy("run_id").agg(
-            F.max("logged_at").alias("last"),
-            F.max(F.when((F.col("layer") == "run") & (F.col("status") == "done"), 1).otherwise(0)).alias("done"),
-        )
-        row = runs.orderBy(F.col("last").desc()).first()
-        if row is None or row["done"] == 1:
-            return None
-        return row["run_id"]
+    def unfinished_refresh(self, job: str, source_dir: str, as_of: str) -> str | None:
+        """The latest run of ``job`` over the same source and time that was started but not completed."""
+        runs = self.log().where((F.col("layer") == "run") & (F.col("table_name") == job))
+        started = runs.where((F.col("status") == "started") & (F.col("location") == source_dir) & (F.col("as_of") == F.lit(as_of).cast("timestamp_ntz")))
+        row = started.join(runs.where(F.col("status") == "done"), "run_id", "left_anti").orderBy(F.col("logged_at").desc()).first()
+        return row["run_id"] if row else None

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from strata.plans import jobs
 from strata.sources.raw import SourceTables
-from strata.sources.warehouse import Warehouse
+from strata.plans.silver import DEFAULT_AS_OF
+from strata.sources.warehouse import LogEntry, Warehouse
 from tests.conftest import data_dir
 
 
@@ -51,6 +52,7 @@ def test_stopped_run_resumes_without_redoing_finished_layers(spark, tmp_path):
     source = data_dir("sf0.001")
     root = str(tmp_path / "wh")
     stopped = Warehouse(spark, root)
+    stopped.append_log([LogEntry("run", jobs.FULL_REFRESH, source, None, "started", 0.0)], DEFAULT_AS_OF)
     jobs.load_bronze_into(stopped, SourceTables(spark, source))
     # The run stops here: bronze is published, nothing else.
     log = jobs.warehouse_full_refresh(spark, source, root=root)
@@ -68,6 +70,7 @@ def test_recovery_resumes_a_failed_run(spark, tmp_path):
     jobs.warehouse_full_refresh(spark, source, root=root)
     good = {(r.layer, r.table_name): r.rows_written for r in Warehouse(spark, root).current().collect() if r.layer != "audit"}
     failing = Warehouse(spark, root)
+    failing.append_log([LogEntry("run", jobs.FULL_REFRESH, source, None, "started", 0.0)], DEFAULT_AS_OF)
     with pytest.raises(OSError):
         jobs.load_bronze_into(failing, FailingSources(spark, source))
     # Recovery resumes the failed run with readable sources; every table ends
@@ -111,3 +114,36 @@ def test_full_refresh_stores_reporting_tables(spark, tmp_path):
     for t in ("revenue_by_month_category", "scd2_dim_customers", "scd2_dim_products"):
         assert wh.table("reports", t).count() > 0
     assert wh.table("audit", "dq_scorecard").count() == 19
+
+
+def test_simultaneous_publishes_keep_every_entry(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    def publish(k):
+        Warehouse(spark, str(tmp_path), register_tables=False).publish([LogEntry("stream", f"t{k}", "x", 1, "ok", 0.0)])
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(publish, range(12)))
+    assert Warehouse(spark, str(tmp_path)).log().count() == 12
+
+
+def test_refresh_does_not_adopt_another_job(spark, tmp_path):
+    source = data_dir("sf0.001")
+    root = str(tmp_path / "wh")
+    other = Warehouse(spark, root)
+    jobs.load_bronze_into(other, SourceTables(spark, source))
+    log = jobs.warehouse_full_refresh(spark, source, root=root)
+    assert log.count() == 15
+    assert Warehouse(spark, root).run_entries(other.run_id).where("layer != 'bronze'").where("status = 'ok' AND layer IN ('silver', 'gold')").count() == 0
+
+
+def test_upsert_stores_silver_customers_and_reads_a_changed_extract(spark, tmp_path):
+    root, source = str(tmp_path / "wh"), data_dir("sf0.001")
+    before = jobs.upsert_customer_changes(spark, source, root=root).count()
+    changed = tmp_path / "changed"
+    customers = spark.read.parquet(f"{source}/crm_cust_info.parquet")
+    new = customers.limit(1).selectExpr("CAST(99999999 AS BIGINT) AS cst_id", *customers.columns[1:])
+    customers.unionByName(new).write.parquet(str(changed / "crm_cust_info.parquet"))
+    spark.read.parquet(f"{source}/landing_csv_lines.parquet").write.parquet(str(changed / "landing_csv_lines.parquet"))
+    after = jobs.upsert_customer_changes(spark, str(changed), root=root)
+    assert after.count() == before + 1 == Warehouse(spark, root).table("silver", "crm_cust_info").count()

@@ -153,3 +153,14 @@ def test_two_current_rows_for_a_key_that_changed_category(spark):
     products = silver.clean_products(raw)
     dup = quality.duplicate_keys(gold.current_products_with_categories(products, silver.clean_categories(cats)), ["prd_key"]).collect()
     assert [(r.prd_key, r.row_count) for r in dup] == [("X", 2)]
+
+
+def test_country_mapping_shows_each_spelling_once(spark, tmp_path):
+    from strata.plans.checks import audit_country_mapping
+
+    rows = [("KC-1", "DE"), ("KC-2", "DE"), ("KC-3", "usa\r"), ("KC-4", " France "), ("KC-5", None), ("KC-6", " DE")]
+    spark.createDataFrame(rows, "cid string, cntry string").write.parquet(str(tmp_path / "erp_loc_a101.parquet"))
+    found = {tuple(r) for r in audit_country_mapping(spark, str(tmp_path)).collect()}
+    assert found == {
+        ("DE", "[DE]", "Germany"), ("usa\r", "[usa]", "United States"), (" France ", "[France]", "France"), (None, None, "n/a"), (" DE", "[DE]", "DE"),
+    }
