@@ -1,83 +1,52 @@
-"""Dimensional operators: gapless surrogate keys and key-normalised joins."""
+"""Gapless surrogate keys without a global window."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.text import key_norm
+# Ids that differ only in their lowest bits are numbered together.
+_ID_BITS = 16
 
-# monotonically_increasing_id() puts the partition id in the upper 31 bits and
-# the record number within the partition in the lower 33 bits.
-_RECORD_BITS = 33
-_RECORD_MASK = (1 << _RECORD_BITS) - 1
+
+def id_range(c: str) -> Column:
+    """The range of 65536 ids that an integer id lies in; ranges sort as their ids do."""
+    return F.shiftright(c, _ID_BITS)
 
 
 def _as_sort(c: str | Column) -> Column:
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
 
 
-def default_partitions(spark: SparkSession) -> int:
-    try:
-        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    except (TypeError, ValueError):
-        return spark.sparkContext.defaultParallelism
-
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, shared by the cluster."""
-    folder = spark.sparkContext.getCheckpointDir()
-    if folder is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: surrogate keys materialise their sorted input "
-            "there; set it to a folder shared by the whole cluster"
-        )
-    return folder.rstrip("/")
-
-
-def assign_surrogate_keys(df: DataFrame, order: Sequence[str | Column], name: str, partitions: int | None = None) -> DataFrame:
+def assign_surrogate_keys(df: DataFrame, order: Sequence[str], name: str, groups: Sequence[Column] | None = None,
+                          partitions: int | None = None) -> DataFrame:
     """Adds ``name`` = 1..N in ``order`` over the whole DataFrame, without gaps.
 
-    A global ``row_number()`` runs in one task. Instead the rows are range
-    partitioned on the full sort tuple (Spark samples the boundaries), sorted
-    within each range and numbered locally; per-range counts (one row per
-    range, so the broadcast is bounded by ``partitions``) give each range's
-    offset. A per-row id breaks ties between fully equal rows so that no single
-    range can hold a hot tuple; such rows take their keys in any order.
-
-    The positioned rows are written once as Parquet to the shared checkpoint
-    folder, so that counts and numbering read the same materialised ranges:
-    range boundaries come from sampling and must not be recomputed between
-    the two. This also cuts the lineage: a lost executor never re-runs the
-    range sort.
+    A global ``row_number()`` runs in one task. Instead the rows are numbered
+    within ``groups``, and each group adds the row count of all groups before
+    it; only the table of groups is summed in one task. Groups are values that
+    never decrease along ``order``, such as a range of ids or a text's first
+    characters; by default, they are the values of the first column. Choose
+    them so that a group fits one task and groups are far fewer than rows.
+
+    All remaining columns complete the order, so the keys depend on nothing
+    but the rows: both uses of ``df`` agree, also when a lost executor's tasks
+    run again, and nothing has to be stored. ``partitions`` sets the number of
+    partitions in which groups are numbered, else the session's setting holds.
     """
-    spark = df.sparkSession
-    folder = f"{checkpoint_dir(spark)}/surrogate-keys-{uuid.uuid4().hex}"
-    n = partitions or default_partitions(spark)
-    sort_cols = [_as_sort(c) for c in order]
-    (
-        df.withColumn("_sk_tie", F.monotonically_increasing_id())
-        .repartitionByRange(n, *sort_cols, F.col("_sk_tie"))
-        .sortWithinPartitions(*sort_cols, F.col("_sk_tie"))
-        .withColumn("_sk_pos", F.monotonically_increasing_id())
-        .drop("_sk_tie")
-        .write.parquet(folder)
-    )
-    positioned = spark.read.parquet(folder)
-    positioned = positioned.withColumns({
-        "_sk_range": F.shiftright("_sk_pos", _RECORD_BITS),
-        "_sk_local": F.col("_sk_pos").bitwiseAND(F.lit(_RECORD_MASK)),
-    })
-    before = Window.orderBy("_sk_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        positioned.groupBy("_sk_range").count()
-        .select("_sk_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_sk_offset"))
-    )
-    return (
-        positioned.join(F.broadcast(offsets), "_sk_range")
-        .withColumn(name, (F.col("_sk_offset") + F.col("_sk_local") + 1).cast("long"))
-        .drop("_sk_pos", "_sk_range", "_sk_local", "_sk_offset")
-    )
+    groups = list(groups or [F.col(order[0])])
+    ids = [f"_sk_group{k}" for k in range(len(groups))]
+    rows = df.withColumns(dict(zip(ids, groups, strict=True)))
+    if partitions:
+        rows = rows.repartition(partitions, *ids)
+    complete = [_as_sort(c) for c in (*order, *[c for c in df.columns if c not in order])]
+    position = F.row_number().over(Window.partitionBy(*ids).orderBy(*complete))
+    earlier = Window.orderBy(*[_as_sort(c) for c in ids]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(*ids).count().select(
+        *[F.col(c).alias(f"{c}_counted") for c in ids], F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_sk_offset"))
+    same_group = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"{c}_counted")) for c in ids])
+    numbered = rows.withColumn("_sk_position", position).join(offsets, same_group)
+    return numbered.select(*df.columns, (F.col("_sk_offset") + F.col("_sk_position")).cast("long").alias(name))

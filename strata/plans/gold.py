@@ -67,7 +67,7 @@ def customer_dimension_rows(customers: DataFrame, demographics: DataFrame, locat
 def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Customer dimension with ERP birth date, gender and country, keyed 1..N."""
     rows = customer_dimension_rows(customers, demographics, locations)
-    keyed = keys.assign_surrogate_keys(rows, DIM_CUSTOMER_ORDER, "customers_key")
+    keyed = keys.assign_surrogate_keys(rows, DIM_CUSTOMER_ORDER, "customers_key", [keys.id_range("customer_id")])
     return keyed.select("customers_key", *rows.columns)
 
 
@@ -98,7 +98,7 @@ def product_dimension_rows(products: DataFrame, categories: DataFrame) -> DataFr
 def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product dimension: current versions with category attributes, keyed 1..N."""
     rows = product_dimension_rows(products, categories)
-    keyed = keys.assign_surrogate_keys(rows, DIM_PRODUCT_ORDER, "product_row_key")
+    keyed = keys.assign_surrogate_keys(rows, DIM_PRODUCT_ORDER, "product_row_key", [F.col("product_start_date"), F.substring("product_key", 1, 2)])
     return keyed.select("product_row_key", *rows.columns)
 
 
@@ -161,7 +161,7 @@ class GoldTables:
 
     @cached_property
     def sales_with_dimensions(self) -> DataFrame:
-        return join_sales_to_dimensions(self.silver.sales, self.dim_products, self.dim_customers)
+        return join_sales_to_dimensions(self.silver.sales, self.product_rows, self.dim_customers)
 
     @cached_property
     def customer_rows(self) -> DataFrame:

@@ -47,9 +47,12 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
         F.min(text_len).cast("int").alias("min_length"),
         F.max(text_len).cast("int").alias("max_length"),
     )
-    return per_col.select(
-        F.lit(table_name).alias("table_name"), "column_name", "total_rows", "nulls",
-        F.when(is_text, F.col("_blanks")).alias("blanks"), "distinct_values", "min_length", "max_length",
+    # Columns of a table without rows appear too.
+    columns = df.sparkSession.createDataFrame([(c, c in text_cols) for c in df.columns], "column_name string, is_text boolean")
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).alias(c)
+    return columns.join(per_col.drop("is_text"), "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", count("total_rows"), count("nulls"),
+        F.when(is_text, count("_blanks")).alias("blanks"), count("distinct_values"), "min_length", "max_length",
     )
 
 

@@ -349,24 +349,30 @@ def category_product_coverage(spark: SparkSession, source_dir: str, as_of: str =
                        (rows > 0).alias("in_lookup"), rows.alias("lookup_rows"))
 
 
-def fact_sales_as_of_version(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Sales lines joined to the product version valid on the order date.
+def join_product_versions(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Silver sales lines with the id, category and cost of the product version valid on the order date.
 
     An equi-join on the normalised product key with the validity range as a
     join condition: a key has a handful of versions, so the range test never
     multiplies lines beyond that before filtering.
     """
-    s = silver_tables(spark, source_dir, as_of)
-    versions = s.products.select(key_norm("prd_key").alias("_vk"), "prd_id", "cat_id", "prd_cost",
+    versions = products.select(key_norm("prd_key").alias("_vk"), "prd_id", "cat_id", "prd_cost",
                                  F.col("prd_start_dt").alias("_from"), F.col("prd_end_dt").alias("_to"))
-    lines = s.sales.select("sls_ord_num", "sls_prd_key", F.col("sls_order_dt").alias("order_date"),
-                           F.col("sls_sales").alias("sales_amount"), key_norm("sls_prd_key").alias("_lk"))
+    lines = sales.withColumn("_lk", key_norm("sls_prd_key"))
     cond = (
         (lines["_lk"] == versions["_vk"])
-        & (versions["_from"] <= lines["order_date"])
-        & (versions["_to"].isNull() | (lines["order_date"] <= versions["_to"]))
+        & (versions["_from"] <= lines["sls_order_dt"])
+        & (versions["_to"].isNull() | (lines["sls_order_dt"] <= versions["_to"]))
     )
-    return lines.join(versions, cond, "left").select("sls_ord_num", "sls_prd_key", "order_date", "sales_amount", "prd_id", "cat_id", "prd_cost")
+    return lines.join(versions, cond, "left").drop("_lk", "_vk", "_from", "_to")
+
+
+def fact_sales_as_of_version(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Sales lines joined to the product version valid on the order date."""
+    s = silver_tables(spark, source_dir, as_of)
+    return join_product_versions(s.sales, s.products).select(
+        "sls_ord_num", "sls_prd_key", F.col("sls_order_dt").alias("order_date"), F.col("sls_sales").alias("sales_amount"),
+        "prd_id", "cat_id", "prd_cost")
 
 
 # --- raw-line reports -----------------------------------------------------------------

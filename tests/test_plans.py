@@ -37,11 +37,12 @@ def test_newest_customer_is_limited_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
-def test_surrogate_keys_read_the_materialised_ranges(spark):
+def test_building_a_keyed_dimension_stores_nothing(spark):
     df = gold.dim_products(spark, data_dir("sf0.001"))
-    plan = _plan(df)
-    # Rows come from the range-sorted copy in the checkpoint folder, joined to
-    # the per-range offsets; no window over the rows themselves.
-    assert any("surrogate-keys-" in f for f in df.inputFiles())
-    assert "BroadcastHashJoin" in plan
-    assert plan.count("Window") == 1
+    assert all(f.startswith("file:") and "/sf0.001/" in f for f in df.inputFiles())
+
+
+def test_rows_are_numbered_within_groups(spark):
+    plan = _plan(gold.dim_customers(spark, data_dir("sf0.001")))
+    # Only the table of groups passes through a single partition.
+    assert plan.count("Exchange SinglePartition") == 1

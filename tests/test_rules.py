@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from strata.plans.analysis import product_pairs
+from strata.plans.profiles import profile_columns
 from strata.functions import amounts, dates, text
 from strata.operators import history, quality
 from strata.plans import gold, silver
@@ -164,3 +166,14 @@ def test_country_mapping_shows_each_spelling_once(spark, tmp_path):
     assert found == {
         ("DE", "[DE]", "Germany"), ("usa\r", "[usa]", "United States"), (" France ", "[France]", "France"), (None, None, "n/a"), (" DE", "[DE]", "DE"),
     }
+
+
+def test_profile_lists_the_columns_of_an_empty_table(spark):
+    rows = profile_columns(spark.createDataFrame([], "a string, b int"), "t").orderBy("column_name").collect()
+    assert [tuple(r) for r in rows] == [("t", "a", 0, 0, 0, 0, None, None), ("t", "b", 0, 0, None, 0, None, None)]
+
+
+def test_product_pairs_count_each_order_once(spark):
+    lines = [("o1", "a"), ("o1", "A "), ("o1", "b"), ("o2", "a"), ("o2", "b"), ("o3", "c"), ("o3", None), (None, "a"), ("o4", "a")]
+    rows = product_pairs(spark.createDataFrame(lines, "sls_ord_num string, sls_prd_key string")).collect()
+    assert [tuple(r) for r in rows] == [("A", "B", 2, 3, 2, 2 * 4 / 6)]
