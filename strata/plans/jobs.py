@@ -26,6 +26,8 @@ from strata.sources.warehouse import LAYERS, LogEntry, Warehouse, default_root
 
 FULL_REFRESH = "warehouse_full_refresh"
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
+# Gold tables that the full refresh derives from the star schema and the silver tables.
+REPORT_TABLES = ("flat_sales_report", "revenue_by_month_category", "scd2_dim_customers", "fact_sales_scd2", "scd2_dim_products")
 
 
 def warehouse_for(spark: SparkSession, source_dir: str, root: str | None = None, run_id: str | None = None) -> Warehouse:
@@ -184,6 +186,30 @@ def build_gold(spark: SparkSession, source_dir: str, root: str | None = None, as
 
 # --- full refresh and recovery ----------------------------------------------------------
 
+def write_customer_versions(wh: Warehouse, customers: DataFrame, sales: DataFrame) -> list[LogEntry]:
+    """Writes the type 2 customer dimension, and the sales fact keyed from what was written."""
+    from strata.plans.scd import customer_dimension_versions, join_customer_versions
+
+    versions = wh.write_timed(customer_dimension_versions(customers), "gold", "scd2_dim_customers")
+    fact = join_customer_versions(sales, wh.spark.read.parquet(versions.location))
+    return [versions, wh.write_timed(fact, "gold", "fact_sales_scd2")]
+
+
+def fact_sales_scd2(spark: SparkSession, source_dir: str, root: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Stores sales with the customer version valid on the order date, and that dimension; returns the fact."""
+    wh = warehouse_for(spark, source_dir, root)
+    start = time.perf_counter()
+    sources = SourceTables(spark, source_dir)
+    try:
+        entries = write_customer_versions(wh, sources.customers, SilverTables(sources, as_of).sales)
+    except Exception as err:
+        _fail(wh, "gold", "fact_sales_scd2", start, err, as_of)
+        raise
+    wh.publish(entries, as_of)
+    _finish(wh, "fact_sales_scd2", start, as_of)
+    return spark.read.parquet(entries[-1].location)
+
+
 def build_reports_into(wh: Warehouse, silver, sources: SourceTables, as_of: str = DEFAULT_AS_OF) -> list[LogEntry]:
     """Stores the reporting tables: flat sales report, monthly category revenue and
     the type 2 dimensions.
@@ -193,23 +219,23 @@ def build_reports_into(wh: Warehouse, silver, sources: SourceTables, as_of: str
     stored report.
     """
     from strata.plans.reports import monthly_category_revenue
-    from strata.plans.scd import customer_dimension_versions, product_dimension_versions
+    from strata.plans.scd import product_dimension_versions
 
     entries: list[LogEntry] = []
     start = time.perf_counter()
     table = "flat_sales_report"
     try:
         dims = {t: wh.table("gold", t) for t in ("dim_customers", "dim_products")}
-        entries.append(wh.write_timed(join_sales_to_dimensions(silver.sales, dims["dim_products"], dims["dim_customers"]), "reports", table))
+        entries.append(wh.write_timed(join_sales_to_dimensions(silver.sales, dims["dim_products"], dims["dim_customers"]), "gold", table))
         table = "revenue_by_month_category"
         report = wh.spark.read.parquet(entries[0].location)
-        entries.append(wh.write_timed(monthly_category_revenue(report), "reports", table))
+        entries.append(wh.write_timed(monthly_category_revenue(report), "gold", table))
         table = "scd2_dim_customers"
-        entries.append(wh.write_timed(customer_dimension_versions(sources.customers), "reports", table))
+        entries += write_customer_versions(wh, sources.customers, silver.sales)
         table = "scd2_dim_products"
-        entries.append(wh.write_timed(product_dimension_versions(silver.products), "reports", table))
+        entries.append(wh.write_timed(product_dimension_versions(silver.products), "gold", table))
     except Exception as err:
-        _fail(wh, "reports", table, start, err, as_of)
+        _fail(wh, "gold", table, start, err, as_of)
         raise
     wh.publish(entries, as_of)
     return entries
@@ -234,8 +260,8 @@ def run_full_refresh(wh: Warehouse, source_dir: str, as_of: str = DEFAULT_AS_OF)
     else:
         wh.append_log([LogEntry("run", FULL_REFRESH, source_dir, None, "started", 0.0)], as_of)
     if unfinished:
-        published = wh.run_entries(wh.run_id).where(F.col("status") == "ok").select("layer").distinct().collect()
-        done = {r["layer"] for r in published}
+        published = wh.run_entries(wh.run_id).where(F.col("status") == "ok").select("layer", "table_name").collect()
+        done = {"reports" if r["table_name"] in REPORT_TABLES else r["layer"] for r in published}
     start = time.perf_counter()
     wh.create_layers()
     sources = SourceTables(spark, source_dir)
@@ -256,7 +282,7 @@ def run_full_refresh(wh: Warehouse, source_dir: str, as_of: str = DEFAULT_AS_OF)
 def warehouse_full_refresh(spark: SparkSession, source_dir: str, root: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Runs the whole warehouse load; returns the run's load log, one row per written table."""
     wh = run_full_refresh(warehouse_for(spark, source_dir, root), source_dir, as_of)
-    log = wh.run_entries(wh.run_id).where(F.col("layer").isin(*LAYERS) & (F.col("status") == "ok"))
+    log = wh.run_entries(wh.run_id).where(F.col("layer").isin(*LAYERS) & ~F.col("table_name").isin(*REPORT_TABLES) & (F.col("status") == "ok"))
     return log.select("layer", "table_name", "rows_written", "status")
 
 
@@ -423,3 +449,19 @@ def _upsert_sql() -> str:
 
 
 UPSERT_CUSTOMER_CHANGES_SQL = _upsert_sql()
+
+
+def _fact_sales_scd2_sql() -> str:
+    from strata.plans.scd import SCD2_DIM_CUSTOMERS_SQL
+    from strata.plans.silver import SILVER_SALES_CTE
+
+    return f"""
+WITH {SILVER_SALES_CTE}, versions AS ({SCD2_DIM_CUSTOMERS_SQL})
+SELECT sls_ord_num AS sales_order_number, sls_prd_key AS product_key, sls_cust_id AS customer_id, sls_order_dt AS order_date,
+       sls_sales AS sales_amount, sls_quantity AS quantity, sls_price AS price,
+       customer_version_key, cst_material_status AS marital_status, cst_gndr AS gender
+FROM silver_sales LEFT JOIN versions
+  ON cst_id = sls_cust_id AND sls_order_dt BETWEEN valid_from AND coalesce(valid_to, DATE '9999-12-31')"""
+
+
+FACT_SALES_SCD2_SQL = _fact_sales_scd2_sql()

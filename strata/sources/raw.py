@@ -29,30 +29,6 @@ def read_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(LANDING_CSV_LINES).parquet(table_path(source_dir, "landing_csv_lines"))
 
 
-def ingest_csv(spark: SparkSession, path: str, schema, *, reject_column: str = "_corrupt_record") -> DataFrame:
-    """Typed positional load of a comma-separated file with one header row.
-
-    Fields bind by position (the header's spelling is irrelevant), there is no
-    quote handling, empty fields become NULL and padding is preserved. Rows
-    that do not fit the schema keep their raw text in ``reject_column``.
-    """
-    from pyspark.sql import types as T
-
-    full = T.StructType(list(schema.fields) + [T.StructField(reject_column, T.StringType(), True)])
-    return (
-        spark.read.schema(full)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("sep", ",")
-        .option("quote", "\u0000")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", reject_column)
-        .csv(path)
-    )
-
-
 class SourceTables:
     """The six raw extracts of one source directory, read lazily."""
 

@@ -154,8 +154,13 @@ class Warehouse:
 
     def _register(self, layer: str, table: str, location: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
-        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
-        self.spark.sql(f"CREATE TABLE {layer}.{table} USING parquet LOCATION '{location}'")
+        name = f"{layer}.{table}"
+        if self.spark.catalog.tableExists(name) and self.spark.table(name).columns != self.spark.read.parquet(location).columns:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        # Repointing an existing table is one step, so readers always find it.
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}'")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        self.spark.catalog.refreshTable(name)
 
     def log(self) -> DataFrame:
         return stored(self.spark, self.log_path, LOAD_LOG_SCHEMA)

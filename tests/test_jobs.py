@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import jobs
+from strata.plans import extracts, gold, jobs, views
 from strata.sources.raw import SourceTables
 from strata.plans.silver import DEFAULT_AS_OF
 from strata.sources.warehouse import LogEntry, Warehouse
@@ -108,11 +108,11 @@ def test_full_refresh_stores_reporting_tables(spark, tmp_path):
     jobs.warehouse_full_refresh(spark, source, root=root)
     wh = Warehouse(spark, root)
     fact = wh.table("gold", "fact_sales")
-    report = wh.table("reports", "flat_sales_report")
+    report = wh.table("gold", "flat_sales_report")
     assert report.count() == fact.count()
     assert _rows(report.select(*fact.columns)) == _rows(fact)
-    for t in ("revenue_by_month_category", "scd2_dim_customers", "scd2_dim_products"):
-        assert wh.table("reports", t).count() > 0
+    for t in jobs.REPORT_TABLES:
+        assert wh.table("gold", t).count() == spark.table(f"gold.{t}").count() > 0
     assert wh.table("audit", "dq_scorecard").count() == 19
 
 
@@ -147,3 +147,37 @@ def test_upsert_stores_silver_customers_and_reads_a_changed_extract(spark, tmp_p
     spark.read.parquet(f"{source}/landing_csv_lines.parquet").write.parquet(str(changed / "landing_csv_lines.parquet"))
     after = jobs.upsert_customer_changes(spark, str(changed), root=root)
     assert after.count() == before + 1 == Warehouse(spark, root).table("silver", "crm_cust_info").count()
+
+
+def test_gold_views_follow_silver(spark, tmp_path):
+    source, root = data_dir("odd"), str(tmp_path / "wh")
+    published = {r.view_name: r for r in views.publish_gold_views(spark, source, root=root).collect()}
+    for name in jobs.GOLD_TABLES:
+        want = getattr(gold, name)(spark, source)
+        assert published[name].column_names == ",".join(want.columns)
+        assert _rows(spark.table(f"gold_views.{name}")) == _rows(want)
+    # Another silver load shows in the views without publishing them again.
+    jobs.load_silver(spark, data_dir("sf0.001"), root=root)
+    assert _rows(spark.table("gold_views.fact_sales")) == _rows(gold.fact_sales(spark, data_dir("sf0.001")))
+
+
+def test_csv_extracts_load_valid_lines_and_keep_the_others(spark, tmp_path):
+    files = {
+        "crm_cust_info": 'cst_id,cst_key,cst_firstname,cst_lastname,cst_material_status,cst_gndr,cst_create_date\n1,a, "x",,M,F,2020-02-29\r\n\n2,a,b,c,M,F,2021-02-29\n',
+        "crm_prd_info": "1,k,n,-5,M,2020-01-01,\n1,k,n,5000000000,M,2020-01-01,\n",
+        "crm_sales_details": "o,p,1,20200101,0,0,1,1,1\no,p,1\n",
+        "erp_cust_az12": "CID,BDATE,GEN\n",
+        "erp_loc_a101": f"x,{'y' * 20}\nx,{'y' * 21}\n \n",
+        "erp_cat_g1v2": "a,b,c,d",
+    }
+    for table, content in files.items():
+        (tmp_path / f"{table}.csv").write_bytes(content.encode())
+    root = str(tmp_path / "wh")
+    got = [tuple(r)[1:4] for r in extracts.load_csv_extracts(spark, str(tmp_path), root=root).orderBy("table_name").collect()]
+    assert got == [(2, 1, 1), (2, 1, 1), (2, 1, 1), (1, 0, 1), (0, 0, 0), (3, 2, 1)]
+    wh = Warehouse(spark, root)
+    assert [tuple(r)[:4] for r in wh.table("bronze", "crm_cust_info").collect()] == [(1, "a", ' "x"', None)]
+    assert {r.line for r in wh.table("quarantine", "erp_loc_a101_csv").collect()} == {f"x,{'y' * 21}", " "}
+    with pytest.raises(jobs.RejectShareExceeded):
+        extracts.load_csv_extracts(spark, str(tmp_path), root=root, max_reject_share=0.1)
+    assert wh.table("bronze", "crm_cust_info").count() == 1
