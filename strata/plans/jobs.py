@@ -242,8 +242,8 @@ def build_reports_into(wh: Warehouse, silver, sources: SourceTables, as_of: str
 
 
 def store_scorecard(wh: Warehouse, source_dir: str, as_of: str) -> LogEntry:
-    """Runs the quality suite and stores its scorecard, stamped with the run's as_of."""
-    card = scorecard(quality_suite(wh.spark, source_dir, as_of)).withColumn("as_of", F.lit(as_of).cast("timestamp_ntz"))
+    """Checks the extracts and the stored tables and stores the scorecard, stamped with the run's as_of."""
+    card = scorecard(quality_suite(wh.spark, source_dir, as_of, StoredSilver.read(wh), wh.table("gold", "fact_sales"))).withColumn("as_of", F.lit(as_of).cast("timestamp_ntz"))
     entry = wh.write_timed(card, "audit", "dq_scorecard")
     wh.publish([entry], as_of)
     return entry

@@ -114,6 +114,12 @@ def test_full_refresh_stores_reporting_tables(spark, tmp_path):
     for t in jobs.REPORT_TABLES:
         assert wh.table("gold", t).count() == spark.table(f"gold.{t}").count() > 0
     assert wh.table("audit", "dq_scorecard").count() == 19
+    # The scorecard reads the stored fact: one that lost its customers fails.
+    damaged = wh.write_timed(fact.withColumn("customers_key", F.lit(None).cast("long")), "gold", "fact_sales")
+    wh.publish([damaged])
+    jobs.store_scorecard(wh, source, DEFAULT_AS_OF)
+    card = {r.check_name: r.rows_reported for r in wh.table("audit", "dq_scorecard").collect()}
+    assert card["check_fact_customers"] == fact.count()
 
 
 def test_simultaneous_publishes_keep_every_entry(spark, tmp_path):
