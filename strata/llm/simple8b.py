@@ -15,38 +15,42 @@ BLOCK = 256
 
 def _bit_lengths(values: np.ndarray) -> np.ndarray:
     """How many bits each integer needs; one more for some above 2**53, which a double rounds up."""
-    return np.frexp(values.astype(np.float64))[1].astype(np.int64)
+    exponents = values.astype(np.float64).view(np.int64) >> 52
+    return np.maximum(exponents - 1022, 0).astype(np.uint8)
 
 
-def _cut(bits: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word begins and its selector, taking as many integers into a word as fit.
+def _fitting_selectors(bits: np.ndarray) -> np.ndarray:
+    """For each integer, the selector of a word that begins with it and holds as many as fit.
 
-    All blocks advance together, one word at a time. ``bits`` has zeros after
-    the last integer, so that the last word of a block may stay partly empty.
+    Zeros follow the last integer of a block, so that its last word may stay partly empty.
     """
-    at = np.arange(0, total, BLOCK)
-    ends = np.minimum(at + BLOCK, total)
-    begins, selectors = [], []
-    for_count = np.zeros(62, np.int64)
-    for selector in range(13, -1, -1):
-        for_count[COUNTS[selector] :] = selector
+    blocks = -(-len(bits) // BLOCK)
+    widest = {1: np.zeros((blocks, BLOCK + COUNTS[0]), np.uint8)}
+    widest[1][:, :BLOCK] = np.pad(bits, (0, blocks * BLOCK - len(bits))).reshape(blocks, BLOCK)
+    selectors = np.where(widest[1][:, :BLOCK] > 60, ESCAPE, 13).astype(np.uint8)
+    held = 1
+    for count in COUNTS[12::-1].tolist():
+        # The widest of the next ``count`` integers, from that of fewer and that of the rest.
+        size = BLOCK + COUNTS[0] - count + 1
+        widest[count] = np.maximum(widest[held][:, :size], widest[count - held][:, held : held + size])
+        selectors -= widest[count][:, :BLOCK] <= 60 // count
+        held = count
+    return selectors.reshape(-1)
+
+
+def _cut(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and its selector. All blocks advance together, one word at a time."""
+    fitting = _fitting_selectors(bits)
+    at = np.arange(0, len(bits), BLOCK)
+    ends = np.minimum(at + BLOCK, len(bits))
+    begins = np.zeros(len(bits), bool)
     while len(at):
-        widest, count, open_ = bits[at], np.ones(len(at), np.int64), np.arange(len(at))
-        while len(open_):
-            place = at[open_] + count[open_]
-            following = np.where(place < ends[open_], bits[np.minimum(place, total)], 0)
-            wide = np.maximum(widest[open_], following)
-            fits = (count[open_] < 60) & (wide * (count[open_] + 1) <= 60)
-            open_ = open_[fits]
-            widest[open_], count[open_] = wide[fits], count[open_] + 1
-        selector = np.where(widest > 60, ESCAPE, for_count[count])
-        begins.append(at)
-        selectors.append(selector)
-        at = at + COUNTS[selector]
-        at, ends = at[at < ends], ends[at < ends]
-    begins, selectors = np.concatenate(begins), np.concatenate(selectors)
-    order = np.argsort(begins, kind="stable")
-    return begins[order], selectors[order]
+        begins[at] = True
+        at = at + COUNTS[fitting[at]]
+        inside = at < ends
+        at, ends = at[inside], ends[inside]
+    begins = np.flatnonzero(begins)
+    return begins, fitting[begins].astype(np.int64)
 
 
 def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +58,7 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     total = len(values)
     if not total:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    begins, selectors = _cut(np.append(_bit_lengths(values), 0), total)
+    begins, selectors = _cut(_bit_lengths(values))
     ends = np.minimum(np.minimum(begins + COUNTS[selectors], (begins // BLOCK + 1) * BLOCK), total)
     place = np.arange(len(begins)) + np.cumsum(selectors == ESCAPE) - (selectors == ESCAPE)
     words = np.zeros(len(begins) + int(np.count_nonzero(selectors == ESCAPE)), np.uint64)

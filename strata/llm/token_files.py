@@ -7,6 +7,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -33,9 +34,8 @@ FILE_SCHEMA = "file int, row int, doc_ids array<long>, ends array<long>, blocks
 # A space after another white space and before a third, or at the end, can be part of a longer token.
 _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 
-
-# After letters, these are always apart and one piece each.
-_MARKS = frozenset(".,;:!?")
+# What the tokenizer always takes apart: Latin letters, punctuation without apostrophes, and a line break between others.
+_PIECES = re.compile(r"""[A-Za-zÀ-ÖØ-öø-ɏ]+|[!-&(-/:-@\[-`{-~]+|(?<=\S)\n(?=\S)""")
 
 
 class Letters(dict):
@@ -55,7 +55,8 @@ class Encoder(dict):
 
     The tokenizer must split text before every single space, as byte-level BPE
     does, so that a word and the space before it always get the same ids. A
-    word is split and encoded when it is first met.
+    word is split and encoded when it is first met, and its pieces are
+    remembered too, as new words mostly differ in what surrounds their letters.
     """
 
     _of: dict[str, Encoder] = {}
@@ -69,7 +70,7 @@ class Encoder(dict):
         self.tokenizer.encode_special_tokens = True
         self.split, self.model = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model
         self.letters = Letters(self.split)
-        self.marks = {m: struct.pack("<I", *self.tokenizer.encode(m, add_special_tokens=False).ids) for m in _MARKS}
+        self.joined = lru_cache(REMEMBERED // 10)(self.piece)
 
     @classmethod
     def of(cls, definition: str) -> Encoder:
@@ -78,17 +79,22 @@ class Encoder(dict):
             cls._of = {definition: cls(definition)}
         return cls._of[definition]
 
+    def piece(self, text: str) -> bytes:
+        """Ids of a text that the tokenizer does not split."""
+        return self.packed(self.model.tokenize(text.translate(self.letters)))
+
+    @staticmethod
+    def packed(tokens) -> bytes:
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+
     def __missing__(self, word: str) -> bytes:
-        stem, last = word[:-1], word[-1:]
-        if last in _MARKS and stem.isalpha():
-            packed = self[stem] + self.marks[last]
+        pieces = _PIECES.findall(word)
+        if not word or sum(map(len, pieces)) != len(word):
+            packed = b"".join([self.packed(self.model.tokenize(part)) for part, _ in self.split(" " + word)])
+        elif len(pieces) == 1:
+            packed = self.piece(" " + word)
         else:
-            spelled = " " + word
-            if word.isalpha() and (word.isascii() or max(word) < "\u0250"):  # Latin letters are never split
-                ids = [token.id for token in self.model.tokenize(spelled.translate(self.letters))]
-            else:
-                ids = [token.id for part, _ in self.split(spelled) for token in self.model.tokenize(part)]
-            packed = struct.pack(f"<{len(ids)}I", *ids)
+            packed = self[pieces[0]] + b"".join(map(self.joined, pieces[1:]))
         if len(self) < REMEMBERED:
             self[word] = packed
         return packed
