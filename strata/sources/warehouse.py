@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 LAYERS = ("bronze", "silver", "gold")
 # Version of the folder layout under a default root; a new layout starts afresh
 # instead of resuming tables or stream state written by an older one.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import inspect
 
-from strata.plans import analysis, checks, deliveries, gold, jobs, profiles, reports, scd, silver
+from strata.plans import analysis, checks, deliveries, gold, jobs, profiles, refresh, reports, scd, silver
 from strata.streaming import customers as customer_stream
 from strata.streaming import sales as sales_stream
 
 MODULES = (silver, gold, scd, checks, profiles, reports, analysis, deliveries)
-WRITING_MODULES = (jobs,)
+WRITING_MODULES = (jobs, refresh)
 STREAMS = (
     (sales_stream.incremental_sales_stream, deliveries.INCREMENTAL_SALES_STREAM_SQL),
     (sales_stream.sales_stream_daily_revenue, deliveries.SALES_STREAM_DAILY_REVENUE_SQL),
