@@ -8,71 +8,55 @@ from pyspark.sql import functions as F
 from strata.llm.expressions import let
 from strata.llm.shared import SharedTables
 
-#: A chunk ends after a line in so many, on average.
-MEAN_LINES = 2
-
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def chunks(text: Column, mean_lines: int = MEAN_LINES) -> Column:
-    """The multi-line chunks of a text: an array of (hash, begin, end) in lines from 0, end excluded.
-
-    A rolling hash over the hashes of a line and the one before it decides
-    whether a chunk ends there. The same lines are therefore cut alike wherever
-    they stand, except around their first line.
-    """
-
-    def cut(hashes: Column) -> Column:
-        rolling = F.transform(hashes, lambda h, i: F.xxhash64(F.get(hashes, i - 1), h))
-        ends = F.filter(
-            F.transform(rolling, lambda r, i: F.when((F.pmod(r, F.lit(mean_lines)) == 0) | (i == F.size(hashes) - 1), i + 1)),
-            lambda e: e.isNotNull(),
-        )
-
-        def spans(ends: Column) -> Column:
-            found = F.transform(ends, lambda e, k: F.struct(F.coalesce(F.get(ends, k - 1), F.lit(0)).alias("begin"), e.alias("end")))
-            found = F.filter(found, lambda s: s.end - s.begin > 1)
-            return F.transform(
-                found, lambda s: F.struct(F.xxhash64(F.slice(hashes, s.begin + 1, s.end - s.begin)).alias("hash"), s.begin.alias("begin"), s.end.alias("end"))
-            )
+def line_pairs(text: Column) -> Column:
+    """Each two neighbouring lines of a text: an array of (hash, begin), in lines from 0."""
 
-        return let(ends, spans)
+    def pairs(hashes: Column) -> Column:
+        after = F.slice(hashes, 2, F.size(hashes))
+        return F.transform(after, lambda h, i: F.struct(F.xxhash64(F.get(hashes, i), h).alias("hash"), i.alias("begin")))
 
-    return let(F.transform(_lines(text), lambda line: F.xxhash64(line)), cut)
+    return let(F.transform(_lines(text), lambda line: F.xxhash64(line)), pairs)
 
 
-def without_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
+def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, text, n_lines, n_removed), one per document of ``docs`` (doc_id, text).
 
-    Of each multi-line chunk that occurs more than once, the occurrence with
-    the smallest doc_id, and then the first in the text, stays; the others'
-    lines go. Chunks are found by hash and removed only if their bytes equal
-    those of the one that stays. Single lines stay. A null text becomes empty.
-    ``doc_id`` must be unique; other columns are ignored.
-
-    Hashes alone decide which chunks are candidates, so that only text that is
-    likely to go is compared. Counts are aggregated before the shuffle.
+    A passage is a run of two or more lines. Of each passage that occurs more
+    than once, the occurrence with the smallest doc_id, and then the first in
+    the text, stays; all lines of the others go. A line that occurs again
+    between other neighbours stays. A null text becomes empty. ``doc_id`` must
+    be unique; other columns are ignored.
+
+    A passage is repeated exactly if each two neighbouring lines of it are, so
+    pairs of lines find passages of any length, wherever they begin. Pairs are
+    found by hash and removed only if their bytes equal those of the one that
+    stays. Hashes alone decide which pairs are candidates, so that only text
+    that is likely to go is compared. Counts are aggregated before the shuffle.
     """
     tables = SharedTables(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    found = tables.keep("chunks", docs.select("doc_id", F.inline(chunks(F.col("text"), mean_lines))))
+    found = tables.keep("pairs", docs.select("doc_id", F.inline(line_pairs(F.col("text")))))
     place = F.struct("doc_id", "begin")
     repeated = found.groupBy("hash").agg(F.count("*").alias("times"), F.min(place).alias("stays")).where("times > 1")
-    spans = found.join(repeated, "hash").select("doc_id", F.struct("hash", "begin", "end", (place == F.col("stays")).alias("stays")).alias("span"))
+    # In a run of equal lines, the pair after the one that stays shares a line with it.
+    overlaps = (F.col("doc_id") == F.col("stays.doc_id")) & (F.col("begin") == F.col("stays.begin") + 1)
+    spans = found.join(repeated, "hash").where(~overlaps)
+    spans = spans.select("doc_id", F.struct("hash", "begin", (place == F.col("stays")).alias("stays")).alias("span"))
     spans = spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
     by_id = docs.repartition("doc_id")
 
     def passages(lines: Column) -> Column:
-        return F.transform(
-            "spans", lambda s: F.struct(s.hash, s.begin, s.end, s.stays, F.array_join(F.slice(lines, s.begin + 1, s.end - s.begin), "\n").alias("passage"))
-        )
+        return F.transform("spans", lambda s: F.struct(s.hash, s.begin, s.stays, F.array_join(F.slice(lines, s.begin + 1, 2), "\n").alias("passage")))
 
     passage = tables.keep("passages", by_id.join(spans, "doc_id").select("doc_id", F.inline(let(_lines(F.col("text")), passages))))
     staying = passage.where("stays").select("hash", F.col("passage").alias("kept"))
     gone = passage.where("not stays").join(staying, "hash").where("passage = kept")
-    gone = gone.groupBy("doc_id").agg(F.flatten(F.collect_list(F.sequence("begin", F.col("end") - 1))).alias("gone"))
+    gone = gone.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array(F.col("begin"), F.col("begin") + 1))).alias("gone"))
 
     def rest(lines: Column) -> Column:
         left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce("gone", F.array().cast("array<int>")))

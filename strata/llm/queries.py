@@ -16,7 +16,7 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the multi-line passages that an earlier one has."""
-    return line_dedup.without_repeated_chunks(_table(spark, source_dir, "documents"))
+    return line_dedup.without_repeated_passages(_table(spark, source_dir, "documents"))
 
 
 def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
