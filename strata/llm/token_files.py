@@ -57,6 +57,7 @@ class Encoder(dict):
     does, so that a word and the space before it always get the same ids. A
     word is split and encoded when it is first met, and its pieces are
     remembered too, as new words mostly differ in what surrounds their letters.
+    The tokenizer itself encodes texts that contain one of its added tokens.
     """
 
     _of: dict[str, Encoder] = {}
@@ -67,7 +68,7 @@ class Encoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.split, self.model = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model
         self.letters = Letters(self.split)
         self.joined = lru_cache(REMEMBERED // 10)(self.piece)
@@ -100,7 +101,7 @@ class Encoder(dict):
         return packed
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [[t] if _INNER_SPACE.search(t) else t.split(" ") for t in texts]
+        split = [[t] if _INNER_SPACE.search(t) or any(token in t for token in self.added) else t.split(" ") for t in texts]
         first = self.tokenizer.encode_batch_fast([words[0] for words in split], add_special_tokens=False)
         return [
             struct.pack(f"<{len(e.ids)}I", *e.ids) + b"".join(map(self.__getitem__, words[1:])) for e, words in zip(first, split, strict=True)
