@@ -17,43 +17,98 @@ PLACE_BITS = 26
 _SPACES = " \t\n\x0b\x0c\r"
 
 
+_PLACE, _HIGH = (1 << PLACE_BITS) - 1, ~((1 << PLACE_BITS) - 1)
+
+
+def _hash(kmer: Column) -> Column:
+    return kmer.bitwiseAND(F.lit(_HIGH))
+
+
+def _packed_kmer(hashed: Column, place: Column) -> Column:
+    return _hash(hashed).bitwiseOR(place)
+
+
+def _place(kmer: Column) -> Column:
+    return kmer.bitwiseAND(F.lit(_PLACE))
+
+
+def _bin(kmer: Column) -> Column:
+    return F.shiftrightunsigned(kmer, 64 - BIN_BITS)
+
+
+def _repeats(kmers: Column, i: Column, x: Column) -> Column:
+    """Whether the k-mer before it in the sorted array is the same."""
+    return _hash(F.get(kmers, i - 1)).eqNullSafe(_hash(x))
+
+
+def _numbered(again: Column) -> Column:
+    """Hash each further occurrence of a k-mer with its number; the array is sorted."""
+    begins = F.filter(F.transform(again, lambda x, i: F.when(~_repeats(again, i, x), i)), lambda i: i.isNotNull())
+
+    def numbers(begins: Column) -> Column:
+        return F.flatten(F.transform(begins, lambda b, k: F.sequence(F.lit(1), F.coalesce(F.get(begins, k + 1), F.size(again)) - b)))
+
+    return let(let(begins, numbers), lambda n: F.transform(again, lambda x, i: _packed_kmer(F.xxhash64(_hash(x), F.get(n, i)), _place(x))))
+
+
+def _smallest(kmers: Column) -> Column:
+    """The two smallest k-mers of each bin of a sorted array."""
+    return F.filter(kmers, lambda x, i: ~_bin(F.get(kmers, i - 2)).eqNullSafe(_bin(x)))
+
+
+def _element(number: Column, x: Column, other: Column) -> Column:
+    """The element of a bin: its number, and 16 bits of a hash of two k-mers in the order of the text."""
+    one, two = _hash(x), _hash(other)
+    both = F.when(_place(other) < _place(x), F.xxhash64(two, one)).otherwise(F.xxhash64(one, two))
+    return number * (1 << 16) + both.bitwiseAND(F.lit(0xFFFF))
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text, as elements separated by spaces; empty for a text without words.
 
-    Each k-mer is packed as its hash and its place. Sorting brings the k-mers
-    of a bin together by hash and numbers equal ones by their occurrence. The
-    two smallest of each bin are put back into the order of the text and hashed
-    together, so that an element changes when they change places. An element is
-    the bin, in two digits, and 16 bits of that hash.
+    Each k-mer is packed as its hash and its place; further occurrences of a
+    k-mer have hashes of their own. Sorting brings the k-mers of a bin
+    together. The two smallest of each bin are put back into the order of the
+    text and hashed together, so that an element changes when they change
+    places. A bin with fewer than two takes the two smallest of the whole text
+    in a hash order of its own. Only a text of a single k-mer has no pairs. An
+    element is the bin, in two digits, and 16 bits of that hash.
     """
     words = F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(_SPACES)), r"[\x20\x09-\x0D]+")
-    place, high = (1 << PLACE_BITS) - 1, ~((1 << PLACE_BITS) - 1)
 
     def sorted_kmers(words: Column) -> Column:
-        kmers = F.transform(words, lambda w, i: F.xxhash64(w, *(F.get(words, i + k) for k in range(1, LENGTH))).bitwiseAND(F.lit(high)).bitwiseOR(i.cast("long")))
+        kmers = F.transform(words, lambda w, i: _packed_kmer(F.xxhash64(w, *(F.get(words, i + k) for k in range(1, LENGTH))), i.cast("long")))
         return F.sort_array(F.slice(kmers, 1, F.greatest(F.size(words) - (LENGTH - 1), F.lit(1))))
 
-    def bin_of(kmer: Column) -> Column:
-        return F.shiftrightunsigned(kmer, 64 - BIN_BITS)
+    def told_apart(kmers: Column) -> Column:
+        again = F.filter(kmers, lambda x, i: _repeats(kmers, i, x))
+        return F.struct(F.filter(kmers, lambda x, i: ~_repeats(kmers, i, x)).alias("first"), let(again, _numbered).alias("again"))
 
-    def smallest(kmers: Column) -> Column:
-        return F.filter(kmers, lambda x, i: ~bin_of(F.get(kmers, i - 2)).eqNullSafe(bin_of(x)))
+    def with_smallest(kmers: Column) -> Column:
+        both = F.concat(_smallest(kmers["first"]), let(F.sort_array(kmers["again"]), _smallest))
+        return F.struct(kmers["first"].alias("first"), kmers["again"].alias("again"), let(F.sort_array(both), _smallest).alias("smallest"))
 
     def elements(kmers: Column) -> Column:
-        def element(x: Column, i: Column) -> Column:
-            after = F.get(kmers, i + 1)
-            other = F.when(bin_of(after) == bin_of(x), after)
-            swapped = other.bitwiseAND(F.lit(place)) < x.bitwiseAND(F.lit(place))
-            one, two = x.bitwiseAND(F.lit(high)), other.bitwiseAND(F.lit(high))
-            both = F.when(swapped, F.xxhash64(two, one)).otherwise(F.xxhash64(one, two))
-            return F.when(
-                ~bin_of(F.get(kmers, i - 1)).eqNullSafe(bin_of(x)),
-                F.lower(F.hex(bin_of(x) * (1 << 16) + both.bitwiseAND(F.lit(0xFFFF)) + (1 << 24))),
-            )
-
-        return F.array_join(F.transform(F.filter(F.transform(kmers, element), lambda e: e.isNotNull()), lambda e: F.substring(e, 2, 6)), " ")
-
-    whole = let(let(let(words, sorted_kmers), smallest), elements)
+        best = kmers["smallest"]
+        paired = F.transform(best, lambda x, i: F.when(_bin(F.get(best, i - 1)) == _bin(x), _element(_bin(x), F.get(best, i - 1), x)))
+        return let(F.filter(paired, lambda e: e.isNotNull()), lambda found: F.concat(found, others(kmers, found)))
+
+    def others(kmers: Column, found: Column) -> Column:
+        bins = F.array_except(F.sequence(F.lit(0).cast("long"), F.lit((1 << BIN_BITS) - 1).cast("long")), F.transform(found, lambda e: F.shiftright(e, 16)))
+
+        def filled(every: Column) -> Column:
+            def own(number: Column) -> Column:
+                order = F.sort_array(F.transform(every, lambda x: _packed_kmer(F.xxhash64(_hash(x), number), _place(x))))
+                return let(order, lambda o: _element(number, F.get(o, F.lit(0)), F.get(o, F.lit(1))))
+
+            return F.transform(bins, own)
+
+        return F.when(F.size(found) == 1 << BIN_BITS, F.array().cast("array<bigint>")).otherwise(let(F.concat(kmers["first"], kmers["again"]), filled))
+
+    def spelled(elements: Column) -> Column:
+        return F.array_join(F.transform(F.sort_array(elements), lambda e: F.substring(F.lower(F.hex(e + (1 << 24))), 2, 6)), " ")
+
+    whole = spelled(let(let(let(let(words, sorted_kmers), told_apart), with_smallest), elements))
     return F.when(F.btrim(F.coalesce(text, F.lit("")), F.lit(_SPACES)) == "", F.lit("")).otherwise(whole)
 
 
