@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.llm.curriculum import training_stream
 from strata.llm.decontaminate import without_benchmark
 from strata.llm.jaccard_join import near_duplicate_groups
 from strata.llm.language_id import in_known_language, train
-from strata.llm.shared import SharedTables
+from strata.llm.shared import SharedTables, with_row_id
 from strata.llm.token_files import token_round_trip
 
 
@@ -22,9 +23,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest doc_id."""
-    groups = near_duplicate_groups(docs).where("doc_id = component_id")
-    return docs.join(groups, docs["doc_id"] == groups["doc_id"], "left_semi")
+    """Of each group of near duplicates, keep the document with the smallest doc_id; a null one comes last."""
+    rows = with_row_id(docs)
+    groups = near_duplicate_groups(rows.select(F.col("row_id").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_id"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))
+    kept = rows.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first.row_id"), "row_id", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.running import with_running_total
-from strata.llm.shared import SharedTables
+from strata.llm.shared import SharedTables, with_row_id
 
 #: Sources in code point order weigh 1, 2, 3, 1, 2, 3, ...
 WEIGHTS = 3
@@ -74,11 +74,17 @@ def training_positions(docs: DataFrame, most_repeats: int = 3, schedule: Schedul
     each repeat; empty if it is not taken). A null source is a source. Rows are
     range-sorted by their first position.
     """
+    mix = _positions(docs, (), most_repeats, schedule)
+    return mix.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
+
+
+def _positions(docs: DataFrame, ties: tuple[str, ...], most_repeats: int, schedule: Schedule) -> DataFrame:
+    """The mix in any order, with the columns ``ties`` that tell rows of equal doc_id apart."""
     tables = SharedTables(docs.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sizes = tables.keep("sizes", docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size")))
+    sizes = tables.keep("sizes", docs.select(F.col("doc_id").cast("long"), *ties, F.col("source").cast("string"), size.alias("size")))
     targets = source_targets(sizes, most_repeats).withColumnRenamed("source", "of")
-    rows = with_running_total(sizes, "source", "doc_id", F.col("size"), "begin")
+    rows = with_running_total(sizes, "source", "doc_id", F.col("size"), "begin", ties)
     rows = rows.join(targets, F.col("source").eqNullSafe(F.col("of")))
     budget = F.round("target").cast("long")
     begins = F.array(*(F.col("begin") + k * F.col("source_size") for k in range(most_repeats)))
@@ -86,20 +92,22 @@ def training_positions(docs: DataFrame, most_repeats: int = 3, schedule: Schedul
     taken = F.aggregate(begins, F.lit(0).cast("long"), lambda total, b: total + F.least(F.col("size"), budget - b))
     points = schedule(F.col("weight"))
     return rows.select(
-        "doc_id", "size", "source_size", "target", taken.alias("taken"),
+        "doc_id", *ties, "size", "source_size", "target", taken.alias("taken"),
         F.transform(begins, lambda b: time_of_share(b / F.col("target"), points)).alias("positions"),
-    ).orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
+    )
 
 
 def training_stream(docs: DataFrame, most_repeats: int = 3, schedule: Schedule = drifting) -> DataFrame:
     """The rows of ``docs`` in the order of training, repeated as often as the mix reads them.
 
     Texts stay whole: the document at which a source's words run out is kept if
-    half of its last reading fits.
+    half of its last reading fits. Rows may have a null doc_id or share one.
     """
-    mix = training_positions(docs, most_repeats, schedule)
+    rows = with_row_id(docs)
+    known = rows.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), "row_id"))
+    mix = _positions(known, ("row_id",), most_repeats, schedule)
     last = F.col("taken") - (F.size("positions") - 1) * F.col("size")
     kept = F.when(2 * last >= F.col("size"), F.size("positions")).otherwise(F.size("positions") - 1)
-    mix = mix.select("doc_id", F.explode(F.slice("positions", 1, F.greatest(kept, F.lit(0)))).alias("position"))
-    stream = docs.join(mix, docs["doc_id"] == mix["doc_id"]).orderBy(mix["position"], mix["doc_id"])
-    return stream.select(*(docs[c] for c in docs.columns))
+    mix = mix.select("doc_id", F.col("row_id").alias("of"), F.explode(F.slice("positions", 1, F.greatest(kept, F.lit(0)))).alias("position"))
+    stream = rows.join(mix.withColumnRenamed("doc_id", "known_id"), F.col("row_id") == F.col("of"))
+    return stream.orderBy("position", "known_id", "row_id").select(*docs.columns)

@@ -10,7 +10,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,3 +54,18 @@ class SharedTables:
         for name in names:
             path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
             path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def with_row_id(docs: DataFrame) -> DataFrame:
+    """Add ``row_id``, a number that each row has alone, and has again whenever the rows are read.
+
+    A stored row is known by its file and its place there. Other rows are
+    stored first.
+    """
+    try:
+        rows = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    except AnalysisException:
+        return SharedTables(docs.sparkSession).keep("rows", docs.withColumn("row_id", F.monotonically_increasing_id()))
+    files = rows.select("_file").distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")).cast("long"))
+    rows = rows.join(F.broadcast(files), "_file")
+    return rows.select(*docs.columns, F.shiftleft("_number", 40).bitwiseOR(F.col("_index")).alias("row_id"))

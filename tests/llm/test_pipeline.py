@@ -16,3 +16,15 @@ def test_stages_keep_the_columns_and_drop_what_they_should(spark, tmp_path):
             assert docs.columns == first.columns
     assert first.where("text is not null").count() == counts[0] > counts[1] > counts[2] > 0
     assert counts[3] == counts[4] == corpus_pipeline.run(spark, source).count()
+
+
+def test_null_and_repeated_ids_neither_vanish_nor_multiply(spark, tmp_path):
+    text = lambda k: " ".join(f"w{k}x{n}" for n in range(40))
+    rows = [(None, text(1)), (None, text(2)), (7, text(3)), (7, text(3)), (7, text(4)), (8, text(3)), (9, text(5))]
+    made = spark.createDataFrame([(i, x, "en", "s") for i, x in rows], "doc_id long, text string, lang string, source string")
+    made.repartition(3).write.parquet(str(tmp_path / "docs"))
+    for docs in (made, spark.read.parquet(str(tmp_path / "docs"))):
+        kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+        assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted((i or 0, x) for i, x in {*rows} - {(8, text(3))})
+        stream = corpus_pipeline.order_for_training(spark, docs, "")
+        assert sorted((r.doc_id or 0, r.text) for r in stream.collect()) == sorted((i or 0, x) for i, x in rows)
