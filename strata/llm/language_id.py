@@ -3,32 +3,34 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.byte_words import byte_table, slices, span_hashes
+from strata.llm.worker import kept
 
 #: About so many texts of each language are used for training, or all if there are fewer.
 TRAINING_TEXTS = 1000
 #: What each piece's count begins with.
 PRIOR_COUNT = 0.5
-#: Characters of a word that are scored together; a longer word is scored in parts.
-PART_CHARS = 60
-#: Words whose scores a Python worker remembers.
-REMEMBERED = 600_000
+#: Bytes of words, and words times languages, that are scored together.
+TOGETHER_BYTES, TOGETHER = 1 << 18, 1 << 14
+#: Bytes of word scores that a Python worker remembers.
+REMEMBERED_BYTES = 32 << 20
 #: The prediction for a text without letters.
 UNDETERMINED = "und"
 
 WORD_BYTES = byte_table(r"[^\x20\x09-\x0D]")
-_NO_LETTERS = re.compile(r"[\W\d_]+")
-# Keeps products of many piece probabilities within the range of a double; it is the same for all languages.
+_NO_LETTERS = regex.compile(r"\P{L}+")
+# Keeps products of piece probabilities within the range of a double until the next rescaling; it is the same for all languages.
 _PER_BYTE = 32.0
+_RESCALED_EVERY = 16
 
 
 class Vocabulary(NamedTuple):
@@ -77,8 +79,11 @@ def public_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary.of({p.encode() for p in names if p == p.lower() and p.strip() and not _NO_LETTERS.search(p.strip())})
 
 
-class Parts(NamedTuple):
-    """Words as lower-case letters after a space, ordered by length. ``of`` is the word that each part belongs to."""
+class Spelled(NamedTuple):
+    """Words as lower-case letters after a space, ordered by length; words without letters are left out.
+
+    ``of`` is the place of each word in the list that it comes from.
+    """
 
     data: np.ndarray
     starts: np.ndarray
@@ -90,42 +95,64 @@ class Parts(NamedTuple):
         starts = np.arange(max(0, len(self.data) - length + 1))
         return vocabulary.number(span_hashes(self.data)(starts, starts + length))
 
+    def blocks(self, most: int) -> Iterator[Spelled]:
+        """The words in blocks of at most so many, and of bounded size; a longer word has a block of its own."""
+        ends, begin = self.starts + self.lengths, 0
+        while begin < len(self.of):
+            first = self.starts[begin]
+            stop = min(begin + most, max(begin + 1, int(np.searchsorted(ends, first + TOGETHER_BYTES, "right"))))
+            own = slice(begin, stop)
+            yield Spelled(self.data[first : ends[stop - 1]], self.starts[own] - first, self.lengths[own], self.of[own])
+            begin = stop
+
+
+def letters_of(words: list[bytes]) -> Spelled:
+    spelled = ((_NO_LETTERS.sub("", word.decode("utf-8", "replace").lower()), k) for k, word in enumerate(words))
+    spelled = sorted(((f" {letters}".encode(), k) for letters, k in spelled if letters), key=lambda x: len(x[0]))
+    lengths = np.array([len(p) for p, _ in spelled], np.int64)
+    data = np.frombuffer(b"".join(p for p, _ in spelled), np.uint8)
+    return Spelled(data, np.cumsum(lengths) - lengths, lengths, np.array([k for _, k in spelled], np.int64))
+
 
-def letter_parts(words: list[bytes]) -> Parts:
-    parts = []
-    for k, word in enumerate(words):
-        letters = _NO_LETTERS.sub("", word.decode("utf-8", "replace").lower())
-        parts += [((" " if not i else "") + letters[i : i + PART_CHARS], k) for i in range(0, len(letters), PART_CHARS)]
-    parts = sorted(((p.encode(), k) for p, k in parts), key=lambda x: len(x[0]))
-    lengths = np.array([len(p) for p, _ in parts], np.int64)
-    data = np.frombuffer(b"".join(p for p, _ in parts), np.uint8)
-    return Parts(data, np.cumsum(lengths) - lengths, lengths, np.array([k for _, k in parts], np.int64))
+def _forward(words: Spelled, model: LanguageModel) -> np.ndarray:
+    """Log probabilities of a block's words.
+
+    Only the prefixes that a piece can still start from are held: as many as
+    the longest piece has bytes, whatever the length of a word.
+    """
+    longest = min(model.vocabulary.longest, int(words.lengths[-1]))
+    pieces = [words.numbers(model.vocabulary, n + 1) for n in range(longest)]
+    prefix = np.zeros((longest + 1, len(words.of), len(model.languages)))
+    prefix[0] = 1
+    scale, scores = np.zeros(prefix.shape[1:]), np.zeros(prefix.shape[1:])
+    for end in range(1, int(words.lengths[-1]) + 1):
+        going, over = np.searchsorted(words.lengths, (end, end + 1)).tolist()
+        now = prefix[end % (longest + 1)]
+        now[going:] = 0
+        for n in range(1, min(end, longest) + 1):
+            number = pieces[n - 1][words.starts[going:] + end - n]
+            some = np.flatnonzero(number)
+            if len(some):
+                now[going + some] += prefix[(end - n) % (longest + 1), going + some] * model.weights[number[some]] * _PER_BYTE**n
+        scores[going:over] = np.log(now[going:over]) + scale[going:over]
+        if end % _RESCALED_EVERY == 0 and over < len(now):
+            by = now[over:].copy()
+            prefix[:, over:] /= by
+            scale[over:] += np.log(by)
+    return scores
 
 
 def word_scores(words: list[bytes], model: LanguageModel) -> np.ndarray:
     """Log probabilities (words, languages), each summed over all segmentations; 0 for words without letters.
 
     The forward algorithm: a prefix is as probable as all shorter prefixes,
-    each times the piece that leads from there to its end. All words advance
-    together, in groups of similar length.
+    each times the piece that leads from there to its end. Words of similar
+    length advance together, the fewer the more languages there are.
     """
-    parts, scores = letter_parts(words), np.zeros((len(words), len(model.languages)))
-    if not len(parts.of):
-        return scores
-    longest = min(model.vocabulary.longest, int(parts.lengths[-1]))
-    pieces = [parts.numbers(model.vocabulary, n + 1) for n in range(longest)]
-    for begin in range(0, len(parts.of), 4096):
-        own = slice(begin, begin + 4096)
-        starts, lengths = parts.starts[own], parts.lengths[own]
-        prefix = np.zeros((int(lengths[-1]) + 1, len(starts), len(model.languages)))
-        prefix[0] = 1
-        for end in range(1, len(prefix)):
-            going = int(np.searchsorted(lengths, end))
-            for n in range(1, min(end, longest) + 1):
-                number = pieces[n - 1][starts[going:] + end - n]
-                some = np.flatnonzero(number)
-                prefix[end, going + some] += prefix[end - n, going + some] * model.weights[number[some]] * _PER_BYTE**n
-        np.add.at(scores, parts.of[own], np.log(prefix[lengths, np.arange(len(starts))]))
+    scores = np.zeros((len(words), len(model.languages)))
+    if model.languages:
+        for block in letters_of(words).blocks(max(1, TOGETHER // len(model.languages))):
+            scores[block.of] = _forward(block, model)
     return scores
 
 
@@ -141,7 +168,7 @@ def _counting(vocabulary, languages: list[str]):
                 _, first, same = np.unique(words.hashes(), return_index=True, return_inverse=True)
                 language = np.repeat(place[words.texts.start : words.texts.stop], np.diff(words.first))
                 times = np.bincount(same * len(languages) + language, minlength=len(first) * len(languages)).reshape(-1, len(languages))
-                parts = letter_parts(_spelled(words, first))
+                parts = letters_of(_spelled(words, first))
                 word = np.repeat(parts.of, parts.lengths)
                 left = np.repeat(parts.starts + parts.lengths, parts.lengths) - np.arange(len(parts.data))
                 for n in range(1, pieces.longest + 1):
@@ -190,14 +217,10 @@ def train(labelled: DataFrame, vocabulary: Vocabulary | None = None, texts: int
 class Scorer:
     """Scores words, and remembers them by their hashes."""
 
-    _last: Scorer | None = None
-
     @classmethod
     def of(cls, model: LanguageModel) -> Scorer:
         """The worker's scorer for this model, with the words that it remembers."""
-        if cls._last is None or cls._last.model is not model:
-            cls._last = cls(model)
-        return cls._last
+        return kept((cls, id(model)), lambda: cls(model))
 
     def __init__(self, model: LanguageModel) -> None:
         self.model = model
@@ -212,14 +235,13 @@ class Scorer:
         scores = np.zeros((len(hashes), len(self.model.languages)))
         scores[known] = self.scores[at[known]]
         scores[~known] = word_scores(_spelled(words, first[~known]), self.model)
-        if len(self.hashes) < REMEMBERED and not known.all():
+        if self.hashes.nbytes + self.scores.nbytes < REMEMBERED_BYTES and not known.all():
             place = np.searchsorted(self.hashes, hashes[~known])
             self.hashes = np.insert(self.hashes, place, hashes[~known])
             self.scores = np.insert(self.scores, place, scores[~known], axis=0)
         total = np.concatenate((np.zeros((1, scores.shape[1])), np.cumsum(scores[same], axis=0)))
         return total[words.first[1:]] - total[words.first[:-1]]
 
-
     def best(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The place of each text's most probable language, or the number of languages if there is none, and its probability."""
         none = len(self.model.languages)

@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from strata.llm import simple8b
 from strata.llm.shared import SharedTables
+from strata.llm.worker import kept
 
 #: The end of a document.
 END = 2
 #: Text that one row of a file covers; a longer document has a row of its own.
 ROW_BYTES = 4 << 20
-#: Different words whose ids a Python worker remembers.
-REMEMBERED = 1_000_000
+#: Bytes of words and their ids that a Python worker remembers, and what an entry takes besides its text.
+REMEMBERED_BYTES, ENTRY_BYTES = 80 << 20, 190
 
 #: Each file of the table is a range of the order, and each row a run of whole documents. ``ends`` are the documents' ends in
 #: ids from the start of the row, ``blocks`` the blocks' beginnings in words, and ``words`` are little-endian.
@@ -60,8 +61,6 @@ class Encoder(dict):
     The tokenizer itself encodes texts that contain one of its added tokens.
     """
 
-    _of: dict[str, Encoder] = {}
-
     def __init__(self, definition: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -71,14 +70,13 @@ class Encoder(dict):
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.split, self.model = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model
         self.letters = Letters(self.split)
-        self.joined = lru_cache(REMEMBERED // 10)(self.piece)
+        self.joined = lru_cache(100_000)(self.piece)
+        self.left = REMEMBERED_BYTES
 
     @classmethod
     def of(cls, definition: str) -> Encoder:
         """The worker's encoder, with the words that it remembers."""
-        if definition not in cls._of:
-            cls._of = {definition: cls(definition)}
-        return cls._of[definition]
+        return kept((cls, definition), lambda: cls(definition))
 
     def piece(self, text: str) -> bytes:
         """Ids of a text that the tokenizer does not split."""
@@ -96,8 +94,9 @@ class Encoder(dict):
             packed = self.piece(" " + word)
         else:
             packed = self[pieces[0]] + b"".join(map(self.joined, pieces[1:]))
-        if len(self) < REMEMBERED:
+        if self.left > 0:
             self[word] = packed
+            self.left -= ENTRY_BYTES + len(word) + len(packed)
         return packed
 
     def encode(self, texts: list[str]) -> list[bytes]:
