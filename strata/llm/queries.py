@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.llm import curriculum, decontaminate, html_wrappers, jaccard_join, language_id, line_dedup, order_minhash, sharding, token_files, url_rules
+from strata.llm import centroids, curriculum, decontaminate, html_wrappers, jaccard_join, language_id, line_dedup, order_minhash, secrets, sharding, token_alignment, token_files, url_rules
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,18 @@ def extract_articles(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token files of all documents, and what reading them back gives."""
     return token_files.token_round_trip(_table(spark, source_dir, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how common their matches are."""
+    return token_alignment.score_links(_table(spark, source_dir, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of each stored vector, and how close it is."""
+    return centroids.cluster_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def scan_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys and other random strings."""
+    return secrets.secrets_report(_table(spark, source_dir, "documents"))
