@@ -1,16 +1,18 @@
 """Align the tokens of two tokenizers by the bytes of text that they cover.
 
-Both tokenizers split text before a single space that follows other text. So
-what stands between two such spaces, mostly a word, is aligned by itself, and
-Python workers remember how.
+Both tokenizers split text before a single space that follows other text, and
+mostly between letters and punctuation. So what stands between such places is
+aligned by itself, and Python workers remember how.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import struct
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -19,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.shared import SharedTables
-from strata.llm.token_files import Encoder
+from strata.llm.token_files import PIECES, Letters
 from strata.llm.worker import kept
 
 #: Bytes of aligned words that a Python worker remembers, and what an entry takes besides its texts.
-REMEMBERED_BYTES, ENTRY_BYTES = 64 << 20, 350
+REMEMBERED_BYTES, ENTRY_BYTES = 96 << 20, 300
 #: Characters of groups that one batch of results covers; a longer document has a batch of its own.
 BATCH_CHARS = 8 << 20
 #: Pairs with more than this share of all links are joined by broadcast, so these are at most so many.
@@ -31,7 +33,7 @@ COMMON_PAIRS = 100_000
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<long>, times array<long>"
 
-_CUT = re.compile(r"(?<=\S) ")
+_CUT = re.compile(r"(?<=\S)(?= )")
 
 
 def common_ends(short: list[int], long: list[int]) -> list[tuple[int, int]]:
@@ -77,56 +79,84 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
 
 
-class Aligned(NamedTuple):
-    """``groups`` is text like ``a1,a2|b1;a3|b2,b3``; ``links`` are pairs of ids, A's in the upper 32 bits."""
+#: Numbers of A's tokens, of B's and of groups; the groups as text like ``a1,a2|b1;a3|b2,b3``; and the links, which are 64-bit
+#: pairs of ids with A's in the upper half.
+Aligned = tuple[int, int, int, str, bytes]
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: bytes
+
+def joined(found: list[Aligned | None]) -> Aligned | None:
+    """Texts one after the other; None if one of them is."""
+    if None in found:
+        return None
+    n_a, n_b, n_groups, groups, links = zip(*found, strict=True)
+    return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links)
+
+
+def parts_of(word: str) -> list[str]:
+    """Runs of letters and runs of punctuation; none if the word has anything else."""
+    parts = PIECES.findall(word)
+    return parts if sum(map(len, parts)) == len(word) else []
 
 
 class Aligner(dict):
-    """How each word is aligned, with the space before it; None if the tokens of A or B do not spell it."""
+    """How each short text is aligned; None if the tokens of A or B do not spell it.
+
+    A text begins with a space, or it is a part of a word, which stands apart
+    from the part before.
+    """
 
     def __init__(self, definition: str, model: bytes) -> None:
         from sentencepiece import SentencePieceProcessor
+        from tokenizers import Tokenizer
 
         super().__init__()
-        self.encoder = Encoder(definition)
-        self.pieces = SentencePieceProcessor(model_proto=model)
-        letters, names = byte_letters(), self.encoder.tokenizer.get_vocab()
+        tokenizer = Tokenizer.from_str(definition)
+        self.split, self.tokenize = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        self.letters = Letters(self.split)
+        letters, names = byte_letters(), tokenizer.get_vocab()
         self.a_bytes = {i: bytes(letters[c] for c in name) for name, i in names.items() if all(c in letters for c in name)}
-        size = range(self.pieces.get_piece_size())
-        spelled = ((i, self.pieces.id_to_piece(i)) for i in size)
-        self.b_bytes = [bytes([int(x[3:5], 16)]) if self.pieces.is_byte(i) else x.replace("▁", " ").encode() for i, x in spelled]
-        self.space = self.pieces.piece_to_id("▁")
+        b = self.model = SentencePieceProcessor(model_proto=model)
+        pieces = [(i, b.id_to_piece(i)) for i in range(b.get_piece_size())]
+        self.b_bytes = [bytes([int(x[3:5], 16)]) if b.is_byte(i) else x.replace("▁", " ").encode() for i, x in pieces]
+        self.space, self.line_break = [b.piece_to_id("▁")], len(b.encode("\n"))
+        texts = [x.lstrip("▁") for i, x in pieces if not (b.is_byte(i) or b.is_control(i) or b.is_unknown(i))]
+        self.takes_words_apart = all(len(parts_of(x)) < 2 for x in texts)
         self.left = REMEMBERED_BYTES
 
-    def __missing__(self, word: str) -> Aligned | None:
-        a = np.frombuffer(self.encoder[word], "<u4").tolist()
-        b = self.pieces.encode(word) if word else [self.space]
+    def b_ids(self, text: str) -> list[int]:
+        """B adds a space to what it encodes; a part of a word is encoded after a line break, which joins nothing."""
+        if text[0] == " ":
+            return self.model.encode(text[1:]) if text != " " else self.space
+        return self.model.encode("\n" + text)[self.line_break :]
+
+    def aligned(self, text: str, whole: bool) -> Aligned | None:
+        """``whole``: A does not split the text."""
+        parts = [text.translate(self.letters)] if whole else [part for part, _ in self.split(text)]
+        a, b = [token.id for part in parts for token in self.tokenize(part)], self.b_ids(text)
         spelled_a, spelled_b = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        found = None
-        if b"".join(spelled_a) == b"".join(spelled_b) == f" {word}".encode():
-            ends = [np.cumsum([len(x) for x in spelled]).tolist() for spelled in (spelled_a, spelled_b)]
-            groups = groups_of(*ends)
-            text = ";".join([f"{','.join(map(str, a[g.a]))}|{','.join(map(str, b[g.b]))}" for g in groups])
-            links = np.array([a[g.a][-1] << 32 | b[g.b][-1] for g in groups], np.int64)
-            found = Aligned(len(a), len(b), len(groups), text, links.tobytes())
+        if not b"".join(spelled_a) == b"".join(spelled_b) == text.encode():
+            return None
+        groups = groups_of(list(accumulate(map(len, spelled_a))), list(accumulate(map(len, spelled_b))))
+        names = ";".join([f"{','.join(map(str, a[g.a]))}|{','.join(map(str, b[g.b]))}" for g in groups])
+        return len(a), len(b), len(groups), names, struct.pack(f"<{len(groups)}q", *[a[g.a.stop - 1] << 32 | b[g.b.stop - 1] for g in groups])
+
+    def __missing__(self, text: str) -> Aligned | None:
+        word = text[text[0] == " " :]
+        parts = parts_of(word)
+        if len(parts) > 1 and self.takes_words_apart:
+            found = joined([self[text[: len(text) - len(word)] + parts[0]], *map(self.__getitem__, parts[1:])])
+        else:
+            found = self.aligned(text, len(parts) == 1)
         if self.left > 0:
-            self[word] = found
-            self.left -= ENTRY_BYTES + len(word) + (len(found.groups) + len(found.links) if found else 0)
+            self[text] = found
+            self.left -= ENTRY_BYTES + len(text) + (len(found[3]) + len(found[4]) if found else 0)
         return found
 
     def text(self, text: str | None) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
-        """Numbers of A's and B's tokens and of groups, the groups, and the different links with how often each occurs."""
-        words = [self[word] for word in _CUT.split(text)] if text else [None]
-        if None in words:
-            return 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-        n_a, n_b, n_groups, groups, links = zip(*words)
-        return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), *np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
+        """As ``Aligned``, with the different links and how often each occurs."""
+        found = joined([self[word] for word in _CUT.split(" " + text)]) if text else None
+        *counts, links = found or (0, 0, 0, "", b"")
+        return *counts, *np.unique(np.frombuffer(links, "<i8"), return_counts=True)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:

@@ -35,8 +35,8 @@ FILE_SCHEMA = "file int, row int, doc_ids array<long>, ends array<long>, blocks
 # A space after another white space and before a third, or at the end, can be part of a longer token.
 _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 
-# What the tokenizer always takes apart: Latin letters, punctuation without apostrophes, and a line break between others.
-_PIECES = re.compile(r"""[A-Za-zÀ-ÖØ-öø-ɏ]+|[!-&(-/:-@\[-`{-~]+|(?<=\S)\n(?=\S)""")
+#: What byte-level BPE always takes apart: Latin letters, punctuation without apostrophes, and a line break between others.
+PIECES = re.compile(r"""[A-Za-zÀ-ÖØ-öø-ɏ]+|[!-&(-/:-@\[-`{-~]+|(?<=\S)\n(?=\S)""")
 
 
 class Letters(dict):
@@ -87,7 +87,7 @@ class Encoder(dict):
         return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
 
     def __missing__(self, word: str) -> bytes:
-        pieces = _PIECES.findall(word)
+        pieces = PIECES.findall(word)
         if not word or sum(map(len, pieces)) != len(word):
             packed = b"".join([self.packed(self.model.tokenize(part)) for part, _ in self.split(" " + word)])
         elif len(pieces) == 1:
