@@ -50,3 +50,35 @@ def assign_surrogate_keys(df: DataFrame, order: Sequence[str], name: str, groups
     same_group = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"{c}_counted")) for c in ids])
     numbered = rows.withColumn("_sk_position", position).join(offsets, same_group)
     return numbered.select(*df.columns, (F.col("_sk_offset") + F.col("_sk_position")).cast("long").alias(name))
+
+
+# Keys that differ only in their lowest bits are shifted by one row of the table of shifts.
+_SHIFT_BITS = 10
+
+
+def key_shifts(before: DataFrame, after: DataFrame, owner: str, name: str) -> DataFrame:
+    """By how much the keys ``name`` of ``before`` have moved in ``after``, as rows (block, runs).
+
+    New owners move the keys of all later ones, but keep their order. So a run
+    of neighbouring keys moves by the same number, and there are about as many
+    runs as new owners. ``runs`` holds (start, shift) for each run in a block
+    of keys; blocks whose keys all stay are left out. Owners with another
+    number of keys than before are left out, too: their rows must be keyed anew.
+    """
+    first = lambda rows, at, n: rows.groupBy(owner).agg(F.min(name).alias(at), F.count(F.lit(1)).alias(n))
+    kept = first(before, "start", "n").join(first(after, "new_start", "new_n"), owner).where("n = new_n")
+    block = lambda key: F.shiftright(key, _SHIFT_BITS)
+    blocks = F.explode(F.sequence(block("start"), block(F.col("start") + F.col("n") - 1))).alias("block")
+    moved = kept.select("start", (F.col("new_start") - F.col("start")).alias("shift"), blocks)
+    moved = moved.withColumn("start", F.greatest("start", F.shiftleft("block", _SHIFT_BITS)))
+    along = Window.partitionBy("block").orderBy("start")
+    runs = moved.withColumn("earlier", F.lag("shift").over(along)).where("earlier IS NULL OR earlier <> shift")
+    blocks = runs.groupBy("block").agg(F.array_sort(F.collect_set(F.struct("start", "shift"))).alias("runs"))
+    return blocks.where(F.exists("runs", lambda run: run["shift"] != 0))
+
+
+def shift_keys(rows: DataFrame, name: str, shifts: DataFrame) -> DataFrame:
+    """``rows`` with each key ``name`` moved as ``shifts`` tells. NULL keys stay."""
+    moving = rows.withColumn("_block", F.shiftright(name, _SHIFT_BITS)).join(shifts.withColumnRenamed("block", "_block"), "_block", "left")
+    own = F.aggregate("runs", F.lit(0).cast("long"), lambda shift, run: F.when(run["start"] <= F.col(name), run["shift"]).otherwise(shift))
+    return moving.withColumn(name, F.col(name) + F.coalesce(own, F.lit(0))).select(*rows.columns)

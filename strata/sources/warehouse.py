@@ -9,6 +9,10 @@ exposes a partial table and the previous version stays in place.
 The load log is a folder of small Parquet tables: each publish writes one of
 its own with that layer's entries, so it is committed whole or not at all, and
 jobs that publish at the same time do not touch each other's files. Old table versions are kept; retention is left to the operator.
+
+A table can also be stored by month (see ``strata.plans.monthly``). Its
+location then names one folder a line, and versions share the folders of
+months that did not change.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ from pyspark.sql import types as T
 LAYERS = ("bronze", "silver", "gold")
 # Version of the folder layout under a default root; a new layout starts afresh
 # instead of resuming tables or stream state written by an older one.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -149,7 +153,7 @@ class Warehouse:
         self.append_log(entries, as_of)
         if self.register_tables:
             for e in entries:
-                if e.status == "ok" and e.location and e.layer in LAYERS:
+                if e.status == "ok" and e.location and e.layer in LAYERS and "\n" not in e.location:
                     self._register(e.layer, e.table_name, e.location)
 
     def _register(self, layer: str, table: str, location: str) -> None:
@@ -180,7 +184,7 @@ class Warehouse:
         location = self.current_location(layer, table)
         if location is None:
             raise LookupError(f"{layer}.{table} has never been loaded into {self.root}")
-        return self.spark.read.parquet(location)
+        return self.spark.read.parquet(*location.split("\n"))
 
     def recover(self) -> DataFrame:
         """Re-registers every table at its last good version; returns that state.
@@ -191,7 +195,7 @@ class Warehouse:
         state = self.current()
         if self.register_tables:
             for r in state.select("layer", "table_name", "location").collect():
-                if r["layer"] in LAYERS:
+                if r["layer"] in LAYERS and "\n" not in r["location"]:
                     self._register(r["layer"], r["table_name"], r["location"])
         return state
 
