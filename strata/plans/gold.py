@@ -262,6 +262,6 @@ fact_sales AS (
 GOLD_CTES = ",\n".join([SILVER_CTES, DIM_CUSTOMERS_CTE, DIM_PRODUCTS_CTE, FLAT_SALES_REPORT_CTE])
 
 DIM_CUSTOMERS_SQL = f"WITH {GOLD_CTES} SELECT * FROM dim_customers"
-DIM_PRODUCTS_SQL = f"WITH {GOLD_CTES} SELECT * FROM dim_products"
+DIM_PRODUCTS_SQL = f"WITH {SILVER_CTES},\n{DIM_PRODUCTS_CTE} SELECT * FROM dim_products"
 FACT_SALES_SQL = f"WITH {GOLD_CTES} SELECT * FROM fact_sales"
 FLAT_SALES_REPORT_SQL = f"WITH {GOLD_CTES} SELECT * FROM flat_sales_report"

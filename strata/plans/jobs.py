@@ -361,8 +361,7 @@ def upsert_customer_changes(spark: SparkSession, source_dir: str, root: str | No
     from strata.streaming.customers import CustomerMerge
     from strata.streaming.sales import QUARANTINE_SCHEMA, ensure_table
 
-    wh = Warehouse(spark, root or default_root(spark, source_dir), register_tables=False)
-    merge = CustomerMerge(wh, as_of, name="upsert_customer_changes")
+    merge = CustomerMerge(warehouse_for(spark, source_dir, root), as_of, name="upsert_customer_changes")
     customers = SourceTables(spark, source_dir).customers
     merge.initialise(customers)
     ensure_table(spark, merge.quarantine, QUARANTINE_SCHEMA)
@@ -390,7 +389,7 @@ def _silver_counts_sql(with_status: bool) -> str:
 
     status = ", 'ok' AS status" if with_status else ""
     names = {"crm_cust_info": "silver_customers", "crm_prd_info": "silver_products", "crm_sales_details": "silver_sales",
-             "erp_cust_az12": "silver_demographics", "erp_loc_a101": "silver_locations", "erp_cat_g1v2": "silver_categories"}
+             "erp_cust_az12": "erp_cust_az12", "erp_loc_a101": "erp_loc_a101", "erp_cat_g1v2": "silver_categories"}
     body = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS rows_written{status} FROM {v}" for t, v in names.items())
     return f"WITH {SILVER_CTES}\n{body}"
 
@@ -415,7 +414,7 @@ def _full_refresh_sql() -> str:
         f"SELECT 'bronze' AS layer, '{t}' AS table_name, count(*) FILTER (WHERE NOT ({_over_width_sql(t)})) AS rows_written, 'ok' AS status FROM {t}"
         for t in SOURCE_TABLES)
     names = {"crm_cust_info": "silver_customers", "crm_prd_info": "silver_products", "crm_sales_details": "silver_sales",
-             "erp_cust_az12": "silver_demographics", "erp_loc_a101": "silver_locations", "erp_cat_g1v2": "silver_categories"}
+             "erp_cust_az12": "erp_cust_az12", "erp_loc_a101": "erp_loc_a101", "erp_cat_g1v2": "silver_categories"}
     silver = "\nUNION ALL\n".join(f"SELECT 'silver', '{t}', count(*), 'ok' FROM {v}" for t, v in names.items())
     gold = "\nUNION ALL\n".join(f"SELECT 'gold', '{t}', count(*), 'ok' FROM {t}" for t in GOLD_TABLES)
     return f"WITH {GOLD_CTES}\n{bronze}\nUNION ALL\n{silver}\nUNION ALL\n{gold}"

@@ -77,10 +77,11 @@ def create_gold_views(spark: SparkSession) -> list[str]:
 def publish_gold_views(spark: SparkSession, source_dir: str, root: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Publishes the star schema as views in the database ``gold_views``.
 
-    Silver is loaded first if this warehouse has none. Returns each view's
-    columns and row count, read through the view.
+    They show the silver tables that the loads and merges of the same warehouse
+    store, as they are when queried. Silver is loaded first if there is none.
+    Returns each view's columns and row count, read through the view.
     """
-    wh = Warehouse(spark, root or f"{default_root(spark, source_dir)}/publish_gold_views")
+    wh = Warehouse(spark, root or default_root(spark, source_dir))
     if any(wh.current_location("silver", t) is None for t in SOURCE_TABLES):
         load_silver_into(wh, SilverTables(SourceTables(spark, source_dir), as_of), as_of)
     else:

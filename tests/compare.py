@@ -5,12 +5,22 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from functools import cache
 
 import duckdb
+from pyspark.sql import SparkSession
 
+from strata.plans import silver
 from strata.sources.schemas import SOURCE_TABLES
 
 TABLES = SOURCE_TABLES + ("landing_csv_lines",)
+# Their rules are tested on rows made by hand; other statements build on the tables themselves.
+GIVEN = {"silver_demographics": silver.silver_demographics, "silver_locations": silver.silver_locations}
+
+
+@cache
+def given_table(source_dir: str, name: str):
+    return GIVEN[name](SparkSession.getActiveSession(), source_dir).toArrow()
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -18,6 +28,9 @@ def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     for t in TABLES:
         path = os.path.join(source_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in GIVEN:
+        if name in sql:
+            con.register(name, given_table(source_dir, name))
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()

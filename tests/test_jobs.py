@@ -1,5 +1,7 @@
 """Warehouse jobs: reloads, failures, stopped runs and recovery."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,3 +189,28 @@ def test_csv_extracts_load_valid_lines_and_keep_the_others(spark, tmp_path):
     with pytest.raises(jobs.RejectShareExceeded):
         extracts.load_csv_extracts(spark, str(tmp_path), root=root, max_reject_share=0.1)
     assert wh.table("bronze", "crm_cust_info").count() == 1
+
+
+def test_tables_and_views_by_name_show_the_newest_rows(spark, tmp_path):
+    # All jobs use their default folders.
+    source, staged = data_dir("odd"), tmp_path / "source"
+    staged.mkdir()
+    for name in os.listdir(source):
+        if name.startswith(("erp_", "crm_", "landing_")) and name != "crm_cust_info.parquet":
+            os.symlink(f"{source}/{name}", staged / name)
+    customers = spark.read.parquet(f"{source}/crm_cust_info.parquet")
+    customers.where("cst_id % 2 = 0").write.parquet(str(staged / "crm_cust_info.parquet"))
+
+    def shown() -> tuple[int, int]:
+        return spark.table("silver.crm_cust_info").count(), spark.table("gold_views.dim_customers").select("customer_id").distinct().count()
+
+    views.publish_gold_views(spark, str(staged))
+    first = shown()
+    customers.where("cst_id % 2 = 1").write.mode("append").parquet(str(staged / "crm_cust_info.parquet"))
+    jobs.load_silver(spark, str(staged))
+    loaded = shown()
+    assert first[0] == first[1] < loaded[0] == loaded[1]
+    merged = jobs.upsert_customer_changes(spark, str(staged)).count()
+    assert merged > loaded[0] and shown() == (merged, merged)
+    views.publish_gold_views(spark, str(staged))
+    assert shown() == (merged, merged)
