@@ -25,7 +25,7 @@ from strata.llm.token_files import PIECES, Letters
 from strata.llm.worker import kept
 
 #: Bytes of aligned words that a Python worker remembers, and what an entry takes besides its texts.
-REMEMBERED_BYTES, ENTRY_BYTES = 96 << 20, 300
+REMEMBERED_BYTES, ENTRY_BYTES = 160 << 20, 300
 #: Characters of groups that one batch of results covers; a longer document has a batch of its own.
 BATCH_CHARS = 8 << 20
 #: Pairs with more than this share of all links are joined by broadcast, so these are at most so many.
