@@ -6,7 +6,7 @@ groups are aggregated partially before each shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import key_norm
@@ -69,6 +69,37 @@ def revenue_by_customer_segment(spark: SparkSession, source_dir: str, as_of: str
     )
 
 
+def order_backlog(sales: DataFrame) -> DataFrame:
+    """Lines and value that wait for shipment at the end of each day, from the first order to the last shipment.
+
+    A line changes the totals on three days at most: when it is ordered, when
+    it becomes overdue and when it is shipped. So lines are reduced to one row
+    of changes a day, and only these are added up along the calendar.
+    """
+    shipped = sales.where("sls_order_dt <= sls_ship_dt").withColumn("amount", F.coalesce(F.col("sls_sales").cast("long"), F.lit(0)))
+    late_from = F.greatest("sls_order_dt", F.date_add("sls_due_dt", 1))
+    late = F.when(F.col("sls_due_dt").isNotNull() & (late_from < F.col("sls_ship_dt")), 1).otherwise(0)
+
+    def change(day: F.Column, *totals) -> F.Column:
+        names = ("ordered_lines", "shipped_lines", "open_lines", "open_amount", "overdue_lines")
+        return F.struct(day.alias("day"), *[(x if isinstance(x, F.Column) else F.lit(x)).cast("long").alias(n) for n, x in zip(names, totals, strict=True)])
+
+    changes = shipped.select(F.inline(F.array(
+        change(F.col("sls_order_dt"), 1, 0, 1, F.col("amount"), 0), change(F.col("sls_ship_dt"), 0, 1, -1, -F.col("amount"), -late),
+        change(F.when(late == 1, late_from).otherwise(F.col("sls_order_dt")), 0, 0, 0, 0, late))))
+    daily = changes.groupBy("day").agg(*[F.sum(c).alias(c) for c in changes.columns[1:]])
+    calendar = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("day"))
+    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    on_day = [F.coalesce(c, F.lit(0)).alias(c) for c in ("ordered_lines", "shipped_lines")]
+    at_end = [F.coalesce(F.sum(c).over(upto), F.lit(0)).alias(c) for c in ("open_lines", "open_amount", "overdue_lines")]
+    return calendar.join(daily, "day", "left").select("day", *on_day, *at_end)
+
+
+def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many order lines wait for shipment at the end of each day, and their value, to plan staff and spot trouble."""
+    return order_backlog(silver_tables(spark, source_dir).sales)
+
+
 def revenue_bridge(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Lines and revenue from the raw extract to the sales fact, with what each step adds.
 
@@ -164,3 +195,12 @@ steps AS (
   UNION ALL SELECT 'product_fanout', sum(p - 1), sum(repaired * (p - 1)) FROM l
   UNION ALL SELECT 'customer_fanout', sum(p * (c - 1)), sum(repaired * p * (c - 1)) FROM l)
 SELECT step, CAST(coalesce(n, 0) AS BIGINT) AS lines, CAST(coalesce(amount, 0) AS BIGINT) AS amount FROM steps"""
+
+DAILY_ORDER_BACKLOG_SQL = f"""
+WITH {SILVER_CTES},
+lines AS (SELECT * FROM silver_sales WHERE sls_ship_dt >= sls_order_dt),
+days AS (SELECT CAST(unnest(generate_series(min(sls_order_dt), max(sls_ship_dt), INTERVAL 1 DAY)) AS DATE) AS day FROM lines)
+SELECT day, count(*) FILTER (WHERE sls_order_dt = day) AS ordered_lines, count(*) FILTER (WHERE sls_ship_dt = day) AS shipped_lines,
+       count(*) FILTER (WHERE sls_ship_dt > day) AS open_lines, CAST(coalesce(sum(sls_sales) FILTER (WHERE sls_ship_dt > day), 0) AS BIGINT) AS open_amount,
+       count(*) FILTER (WHERE sls_ship_dt > day AND sls_due_dt < day) AS overdue_lines
+FROM days LEFT JOIN lines ON day BETWEEN sls_order_dt AND sls_ship_dt GROUP BY day"""
