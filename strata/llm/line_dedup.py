@@ -14,19 +14,22 @@ def _lines(text: Column) -> Column:
 
 
 def line_pairs(text: Column) -> Column:
-    """Each two neighbouring lines of a text: an array of (hash, begin), in lines from 0."""
+    """Each two neighbouring lines of a text that are not both blank: an array of (hash, begin), in lines from 0."""
 
     def pairs(hashes: Column) -> Column:
         after = F.slice(hashes, 2, F.size(hashes))
-        return F.transform(after, lambda h, i: F.struct(F.xxhash64(F.get(hashes, i), h).alias("hash"), i.alias("begin")))
+        both = F.transform(after, lambda h, i: F.struct(F.xxhash64(F.get(hashes, i), h).alias("hash"), i.alias("begin"), F.get(hashes, i).bitwiseAND(h).alias("blank")))
+        some = F.filter(both, lambda pair: pair["blank"].bitwiseAND(1) == 0)
+        return F.transform(some, lambda pair: F.struct(pair["hash"].alias("hash"), pair["begin"].alias("begin")))
 
-    return let(F.transform(_lines(text), lambda line: F.xxhash64(line)), pairs)
+    # The lowest bit tells blank lines.
+    return let(F.transform(_lines(text), lambda line: F.shiftleft(F.xxhash64(line), 1).bitwiseOR((F.trim(line) == "").cast("long"))), pairs)
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, text, n_lines, n_removed), one per document of ``docs`` (doc_id, text).
 
-    A passage is a run of two or more lines. Of each passage that occurs more
+    A passage is a run of two or more lines; blank lines alone are none. Of each passage that occurs more
     than once, the occurrence with the smallest doc_id, and then the first in
     the text, stays; all lines of the others go. A line that occurs again
     between other neighbours stays. A null text becomes empty. ``doc_id`` must
