@@ -104,10 +104,9 @@ def training_stream(docs: DataFrame, most_repeats: int = 3, schedule: Schedule =
     half of its last reading fits. Rows may have a null doc_id or share one.
     """
     rows = with_row_id(docs)
-    known = rows.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), "row_id"))
-    mix = _positions(known, ("row_id",), most_repeats, schedule)
+    known = F.coalesce(F.col("row.doc_id").cast("long"), "row_id")
+    mix = _positions(rows.select(known.alias("doc_id"), "row.text", "row.source", "row_id"), ("row_id",), most_repeats, schedule)
     last = F.col("taken") - (F.size("positions") - 1) * F.col("size")
     kept = F.when(2 * last >= F.col("size"), F.size("positions")).otherwise(F.size("positions") - 1)
-    mix = mix.select("doc_id", F.col("row_id").alias("of"), F.explode(F.slice("positions", 1, F.greatest(kept, F.lit(0)))).alias("position"))
-    stream = rows.join(mix.withColumnRenamed("doc_id", "known_id"), F.col("row_id") == F.col("of"))
-    return stream.orderBy("position", "known_id", "row_id").select(*docs.columns)
+    mix = mix.select("doc_id", "row_id", F.explode(F.slice("positions", 1, F.greatest(kept, F.lit(0)))).alias("position"))
+    return rows.join(mix, "row_id").orderBy("position", "doc_id", "row_id").select("row.*")

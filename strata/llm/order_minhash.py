@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.expressions import let
-from strata.llm.shared import SharedTables
+from strata.llm.shared import SharedTables, with_row_id
 
 #: A fingerprint has one element for each bin that the k-mers' hashes fall into; this many bits of a hash name the bin.
 BIN_BITS = 6
@@ -134,34 +134,38 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def with_next(docs: DataFrame, tables: SharedTables) -> DataFrame:
-    """Rows (doc_id, next_id): the following doc_id, and after the last one the first.
+    """Rows (row_id, next_id): the row_id of the following row by doc_id, and after the last one of the first.
 
-    Ids are range-sorted; each range finds its neighbours on its own, and its
-    last id takes the first one of the next range.
+    Null ids come last, and row_id orders rows that share a doc_id. Rows are
+    range-sorted; each range finds its neighbours on its own, and its last row
+    takes the first one of the next range.
     """
-    ids = tables.keep("ids", docs.select("doc_id").repartitionByRange("doc_id").withColumn("range", F.spark_partition_id()))
-    firsts = ids.groupBy("range").agg(F.min("doc_id").alias("first"))
+    place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_id")
+    ids = tables.keep("ids", docs.repartitionByRange(F.col("doc_id").asc_nulls_last(), "row_id").select(place.alias("place"), F.spark_partition_id().alias("range")))
+    firsts = ids.groupBy("range").agg(F.min("place").alias("first"))
     order = Window.orderBy("range")
     firsts = firsts.select("range", F.coalesce(F.lead("first").over(order), F.min("first").over(Window.partitionBy())).alias("after"))
-    following = F.lead("doc_id").over(Window.partitionBy("range").orderBy("doc_id"))
-    return ids.withColumn("following", following).join(firsts, "range").select("doc_id", F.coalesce("following", "after").alias("next_id"))
+    following = F.lead("place").over(Window.partitionBy("range").orderBy("place"))
+    ids = ids.withColumn("following", following).join(firsts, "range")
+    return ids.select("place.row_id", F.coalesce("following", "after")["row_id"].alias("next_id"))
 
 
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprint each document of ``docs`` (doc_id, text), and its text after a large edit.
+    """Fingerprint each row of ``docs`` (doc_id, text), and its text after a large edit.
 
     The edit replaces the last half of the code points by as many from the
     start of the next document. Columns: doc_id, n_chars, edited_sha256,
     fingerprint, edited_fingerprint, near_edited and near_next (the likeness to
-    the edited text and to the next document). A null text is empty. ``doc_id``
-    must be unique; other columns are ignored.
+    the edited text and to the next document). A null text is empty. Rows with
+    a null doc_id come last, and rows that share one follow each other in
+    stored order; each gives one row. Other columns are ignored.
     """
     tables = SharedTables(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    pairs = tables.keep("pairs", with_next(docs, tables))
-    marked = docs.withColumn("fingerprint", packed(fingerprint(F.col("text")))).repartition("doc_id")
-    after = marked.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"), F.col("fingerprint").alias("next_fingerprint"))
-    rows = marked.join(pairs, "doc_id").join(after, "next_id")
+    docs = with_row_id(docs).select("row_id", F.col("row.doc_id").cast("long").alias("doc_id"), F.coalesce("row.text", F.lit("")).alias("text"))
+    pairs = tables.keep("pairs", with_next(docs.select("row_id", "doc_id"), tables))
+    marked = docs.withColumn("fingerprint", packed(fingerprint(F.col("text")))).repartition("row_id")
+    after = marked.select(F.col("row_id").alias("next_id"), F.col("text").alias("next_text"), F.col("fingerprint").alias("next_fingerprint"))
+    rows = marked.join(pairs, "row_id").join(after, "next_id")
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
     rows = rows.select(

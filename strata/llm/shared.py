@@ -57,15 +57,16 @@ class SharedTables:
 
 
 def with_row_id(docs: DataFrame) -> DataFrame:
-    """Add ``row_id``, a number that each row has alone, and has again whenever the rows are read.
+    """Rows (row_id, row): a number that each row has alone, and has again whenever it is read, and the row as a struct.
 
     A stored row is known by its file and its place there. Other rows are
-    stored first.
+    stored first. The struct keeps the columns of ``docs`` apart from those
+    that later steps add, whatever their names.
     """
+    whole = F.struct("*").alias("row")
     try:
-        rows = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+        rows = docs.select(whole, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
     except AnalysisException:
-        return SharedTables(docs.sparkSession).keep("rows", docs.withColumn("row_id", F.monotonically_increasing_id()))
-    files = rows.select("_file").distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")).cast("long"))
-    rows = rows.join(F.broadcast(files), "_file")
-    return rows.select(*docs.columns, F.shiftleft("_number", 40).bitwiseOR(F.col("_index")).alias("row_id"))
+        return SharedTables(docs.sparkSession).keep("rows", docs.select(F.monotonically_increasing_id().alias("row_id"), whole))
+    files = rows.select("file").distinct().withColumn("number", F.row_number().over(Window.orderBy("file")).cast("long"))
+    return rows.join(files, "file").select(F.shiftleft("number", 40).bitwiseOR(F.col("index")).alias("row_id"), "row")

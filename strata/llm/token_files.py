@@ -129,7 +129,7 @@ def _encoding(definition):
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None, order: tuple[str, ...] = ("doc_id",)) -> None:
-    """Write the token ids of ``docs`` (doc_id, text) below ``path``, range-sorted by the columns of ``order``.
+    """Write the token ids of ``docs`` (doc_id, text) below ``path``, range-sorted by the columns or SQL expressions of ``order``.
 
     ``tokenizer`` is the file of a byte-level BPE tokenizer, by default
     byte_bpe_50k.json in the folder that TOKENIZER_DIR names. A null text is
@@ -137,7 +137,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     """
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    keys = [F.col(c).alias(f"order_{k}") for k, c in enumerate(order)]
+    keys = [F.expr(c).alias(f"order_{k}") for k, c in enumerate(order)]
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *keys)
     keys = [f"order_{k}" for k in range(len(order))]
     rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
