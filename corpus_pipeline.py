@@ -25,10 +25,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest doc_id; a null one comes last."""
     rows = with_row_id(docs)
-    groups = near_duplicate_groups(rows.select(F.col("row_id").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_id"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))
-    kept = rows.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(first.alias("first"))
-    return rows.join(kept.select("first.row_id"), "row_id", "left_semi").select(*docs.columns)
+    groups = near_duplicate_groups(rows.select(F.col("row_id").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("row_id"), "component_id")
+    doc_id = F.col("row.doc_id")
+    first = F.min(F.struct(doc_id.isNull(), doc_id, "row_id"))
+    kept = rows.select("row_id", F.struct("row.doc_id").alias("row")).join(groups, "row_id").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first.row_id"), "row_id", "left_semi").select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,9 +44,10 @@ def order_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token files in the order of training, which stored documents have in their files."""
-    stored = ("_metadata.file_name", "_metadata.row_index")
+    # The numbers in file names have five digits, or more beyond 100,000 files.
+    stored = ("length(_metadata.file_name)", "_metadata.file_name", "_metadata.row_index")
     try:
-        docs.select(*stored)
+        docs.selectExpr(*stored)
     except AnalysisException:
         stored = ("doc_id",)
     return token_round_trip(docs, order=stored)
