@@ -14,6 +14,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+#: Longest list of a table's files that is broadcast: some 200 MB of paths.
+MOST_FILES = 1_000_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's ``spark.checkpoint.dir``.
@@ -69,4 +72,6 @@ def with_row_id(docs: DataFrame) -> DataFrame:
     except AnalysisException:
         return SharedTables(docs.sparkSession).keep("rows", docs.select(F.monotonically_increasing_id().alias("row_id"), whole))
     files = rows.select("file").distinct().withColumn("number", F.row_number().over(Window.orderBy("file")).cast("long"))
+    # Without the hint, Spark can't know that the list is short, and would shuffle all rows by file.
+    files = F.broadcast(files) if len(docs.inputFiles()) <= MOST_FILES else files
     return rows.join(files, "file").select(F.shiftleft("number", 40).bitwiseOR(F.col("index")).alias("row_id"), "row")
