@@ -134,7 +134,7 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def with_next(docs: DataFrame, tables: SharedTables) -> DataFrame:
-    """Rows (row_id, next_id): the row_id of the following row by doc_id, and after the last one of the first.
+    """Rows (row_id, doc_id, next_id): the row_id of the following row by doc_id, and after the last one of the first.
 
     Null ids come last, and row_id orders rows that share a doc_id. Rows are
     range-sorted; each range finds its neighbours on its own, and its last row
@@ -147,7 +147,7 @@ def with_next(docs: DataFrame, tables: SharedTables) -> DataFrame:
     firsts = firsts.select("range", F.coalesce(F.lead("first").over(order), F.min("first").over(Window.partitionBy())).alias("after"))
     following = F.lead("place").over(Window.partitionBy("range").orderBy("place"))
     ids = ids.withColumn("following", following).join(firsts, "range")
-    return ids.select("place.row_id", F.coalesce("following", "after")["row_id"].alias("next_id"))
+    return ids.select("place.row_id", "place.doc_id", F.coalesce("following", "after")["row_id"].alias("next_id"))
 
 
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
@@ -163,7 +163,8 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     tables = SharedTables(docs.sparkSession)
     docs = with_row_id(docs).select("row_id", F.col("row.doc_id").cast("long").alias("doc_id"), F.coalesce("row.text", F.lit("")).alias("text"))
     pairs = tables.keep("pairs", with_next(docs.select("row_id", "doc_id"), tables))
-    marked = docs.withColumn("fingerprint", packed(fingerprint(F.col("text")))).repartition("row_id")
+    # Both joins read the same columns of this shuffle, so that Spark makes it once; doc_id comes with the pairs.
+    marked = docs.select("row_id", "text", packed(fingerprint(F.col("text"))).alias("fingerprint")).repartition("row_id")
     after = marked.select(F.col("row_id").alias("next_id"), F.col("text").alias("next_text"), F.col("fingerprint").alias("next_fingerprint"))
     rows = marked.join(pairs, "row_id").join(after, "next_id")
     half = F.floor(F.length("text") / 2).cast("int")
