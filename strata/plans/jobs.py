@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from strata.plans.checks import quality_suite, scorecard
 from strata.plans.gold import FACT_COLUMNS, build_dim_customers, build_dim_products, join_sales_to_dimensions
 from strata.plans.silver import DEFAULT_AS_OF, SilverTables
+from strata.sources.lease import Lease
 from strata.sources.raw import SourceTables
 from strata.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES, text_widths
 from strata.sources.warehouse import LAYERS, LogEntry, Warehouse, default_root
@@ -166,7 +167,7 @@ def build_gold_into(wh: Warehouse, silver, as_of: str = DEFAULT_AS_OF) -> list[L
         table = "fact_sales"
         dim_customers = wh.spark.read.parquet(entries[0].location)
         dim_products = wh.spark.read.parquet(entries[1].location)
-        fact = join_sales_to_dimensions(silver.sales, dim_products, dim_customers).select(*FACT_COLUMNS)
+        fact = join_sales_to_dimensions(silver.sales, dim_products, dim_customers, spread=True).select(*FACT_COLUMNS)
         entries.append(wh.write_timed(fact, "gold", table))
     except Exception as err:
         _fail(wh, "gold", table, start, err, as_of)
@@ -226,7 +227,7 @@ def build_reports_into(wh: Warehouse, silver, sources: SourceTables, as_of: str
     table = "flat_sales_report"
     try:
         dims = {t: wh.table("gold", t) for t in ("dim_customers", "dim_products")}
-        entries.append(wh.write_timed(join_sales_to_dimensions(silver.sales, dims["dim_products"], dims["dim_customers"]), "gold", table))
+        entries.append(wh.write_timed(join_sales_to_dimensions(silver.sales, dims["dim_products"], dims["dim_customers"], spread=True), "gold", table))
         table = "revenue_by_month_category"
         report = wh.spark.read.parquet(entries[0].location)
         entries.append(wh.write_timed(monthly_category_revenue(report), "gold", table))
@@ -251,7 +252,18 @@ def store_scorecard(wh: Warehouse, source_dir: str, as_of: str) -> LogEntry:
 
 def run_full_refresh(wh: Warehouse, source_dir: str, as_of: str = DEFAULT_AS_OF) -> Warehouse:
     """Bronze, silver, gold, the reporting tables and the quality checks in order,
-    resuming an unfinished run."""
+    resuming an unfinished run.
+
+    One refresh of a warehouse works at a time. Another waits for it, so a run
+    that is resumed here has stopped.
+    """
+    with Lease(wh.spark, f"{wh.root}/_leases/{FULL_REFRESH}") as wh.lease:
+        _refresh_layers(wh, source_dir, as_of)
+    wh.lease = None
+    return wh
+
+
+def _refresh_layers(wh: Warehouse, source_dir: str, as_of: str) -> None:
     spark = wh.spark
     unfinished = wh.unfinished_refresh(FULL_REFRESH, source_dir, as_of)
     done = set()
@@ -276,7 +288,6 @@ def run_full_refresh(wh: Warehouse, source_dir: str, as_of: str = DEFAULT_AS_OF)
     if "audit" not in done:
         store_scorecard(wh, source_dir, as_of)
     _finish(wh, FULL_REFRESH, start, as_of)
-    return wh
 
 
 def warehouse_full_refresh(spark: SparkSession, source_dir: str, root: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -8,7 +8,10 @@ exposes a partial table and the previous version stays in place.
 
 The load log is a folder of small Parquet tables: each publish writes one of
 its own with that layer's entries, so it is committed whole or not at all, and
-jobs that publish at the same time do not touch each other's files. Old table versions are kept; retention is left to the operator.
+jobs that publish at the same time do not touch each other's files. Every so
+often a publish also folds the entries so far into one table, so that readers
+open a few files however long the log is. Old table versions are kept;
+retention is left to the operator.
 
 A table can also be stored by month (see ``strata.plans.monthly``). Its
 location then names one folder a line, and versions share the folders of
@@ -28,10 +31,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.sources.lease import Lease
+
 LAYERS = ("bronze", "silver", "gold")
 # Version of the folder layout under a default root; a new layout starts afresh
 # instead of resuming tables or stream state written by an older one.
 LAYOUT_VERSION = "v3"
+# Readers of the load log open at most about this many files besides the folded entries.
+UNFOLDED_ENTRIES = 20
 
 LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -47,6 +54,8 @@ LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("as_of", T.TimestampNTZType()),
     T.StructField("logged_at", T.TimestampNTZType()),
 ])
+# Folded entries know the folder that they were written to.
+FOLDED_LOG_SCHEMA = T.StructType([*LOAD_LOG_SCHEMA, T.StructField("entry", T.StringType())])
 
 
 def default_root(spark: SparkSession, source_dir: str | None = None) -> str:
@@ -67,6 +76,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(where)
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly in ``path``; none if there is no such folder."""
+    if not path_exists(spark, path):
+        return []
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listStatus(where)
+    return [f.getPath().getName() for f in found if f.isDirectory()]
+
+
 def stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet files anywhere below ``path``; no rows if there is no such folder. Other errors are raised."""
     if not path_exists(spark, path):
@@ -101,11 +119,16 @@ class Warehouse:
     root: str
     run_id: str = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8])
     register_tables: bool = True
+    lease: Lease | None = None
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/_load_log"
 
+    @property
+    def folded_log_path(self) -> str:
+        return f"{self.root}/_load_log_folded"
+
     def location(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}/run={self.run_id}"
 
@@ -147,9 +170,38 @@ class Warehouse:
         ]
         if rows:
             self.spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1).write.parquet(f"{self.log_path}/{uuid.uuid4().hex}")
+            folded, recent = self._log_parts()
+            if len(recent) > UNFOLDED_ENTRIES:
+                self._fold_log(folded, recent)
+
+    def _log_parts(self) -> tuple[DataFrame | None, list[str]]:
+        """The folded entries, if any, and the folders of those that are not among them."""
+        entries = set(folders_in(self.spark, self.log_path))
+        complete = [f for f in folders_in(self.spark, self.folded_log_path) if path_exists(self.spark, f"{self.folded_log_path}/{f}/_SUCCESS")]
+        if not complete:
+            return None, sorted(entries)
+        folded = self.spark.read.schema(FOLDED_LOG_SCHEMA).parquet(f"{self.folded_log_path}/{max(complete)}")
+        return folded, sorted(entries - {r["entry"] for r in folded.select("entry").distinct().collect()})
+
+    def _recent_log(self, recent: list[str]) -> DataFrame:
+        return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(*[f"{self.log_path}/{entry}" for entry in recent])
+
+    def _fold_log(self, folded: DataFrame | None, recent: list[str]) -> None:
+        """Writes all entries so far as one table, named by how many folders it replaces.
+
+        An entry counts as folded only if its rows are in that table. So one
+        that is still being written, or that another fold left out, is read
+        from its own folder.
+        """
+        rows = self._recent_log(recent).withColumn("entry", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2))
+        rows = rows if folded is None else folded.unionByName(rows)
+        total = len(folders_in(self.spark, self.log_path))
+        rows.coalesce(1).write.parquet(f"{self.folded_log_path}/{total:012d}-{uuid.uuid4().hex}")
 
     def publish(self, entries: list[LogEntry], as_of: str | None = None) -> None:
-        """Makes a layer's freshly written tables current, all together."""
+        """Makes a layer's freshly written tables current, all together; a run that lost its lease may not."""
+        if self.lease:
+            self.lease.require()
         self.append_log(entries, as_of)
         if self.register_tables:
             for e in entries:
@@ -167,7 +219,11 @@ class Warehouse:
         self.spark.catalog.refreshTable(name)
 
     def log(self) -> DataFrame:
-        return stored(self.spark, self.log_path, LOAD_LOG_SCHEMA)
+        folded, recent = self._log_parts()
+        if folded is None and not recent:
+            return self.spark.createDataFrame([], LOAD_LOG_SCHEMA)
+        parts = ([folded.drop("entry")] if folded is not None else []) + ([self._recent_log(recent)] if recent else [])
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def current(self) -> DataFrame:
         """The latest successful entry per (layer, table): the tables' good state."""
