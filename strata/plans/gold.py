@@ -6,8 +6,9 @@ source keys and reads the surrogate key from the dimension, so dimension and
 fact built from one snapshot always agree.
 
 Joins carry no hints: the planner broadcasts a dimension only when its
-estimated size is under the broadcast threshold, and adaptive execution
-splits the skewed partitions of hot customers or products on the fact side.
+estimated size is under the broadcast threshold. Stored facts spread the lines
+of hot customers over several tasks; elsewhere, adaptive execution splits
+skewed partitions.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.text import key_norm, prefer_source
-from strata.operators import history, keys
+from strata.operators import history, keys, skew
 from strata.plans.silver import DEFAULT_AS_OF, SILVER_CTES, SilverTables, silver_tables
 
 DIM_CUSTOMER_ORDER = ("customer_id", "country", "gender", "birthdate")
@@ -102,7 +103,8 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return keyed.select("product_row_key", *rows.columns)
 
 
-def join_sales_to_dimensions(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def join_sales_to_dimensions(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame, keep: tuple[str, ...] = (),
+                             spread: bool = False) -> DataFrame:
     """Each sales line with its matching product and customer dimension rows.
 
     Left joins on the product code (normalised) and the customer id; every
@@ -110,7 +112,8 @@ def join_sales_to_dimensions(sales: DataFrame, dim_products: DataFrame, dim_cust
     result carries the fact columns plus the dimension attributes of the flat
     report, so fact and report come from one join. Dimensions without a
     surrogate key give rows with a NULL ``customers_key``, for reports that
-    need only the attributes.
+    need only the attributes. With ``spread``, lines of hot customers are dealt
+    over many tasks, which takes one more pass over the customer ids.
     """
     prod = dim_products.select(
         F.col("product_key").alias("_dim_product_key"),
@@ -124,10 +127,11 @@ def join_sales_to_dimensions(sales: DataFrame, dim_products: DataFrame, dim_cust
         *REPORT_CUSTOMER_COLUMNS,
     )
     lines = sales.withColumn("_sls_prd_join", key_norm("sls_prd_key"))
-    joined = (
-        lines.join(prod, lines["_sls_prd_join"] == prod["_prd_join"], "left")
-        .join(cust, lines["sls_cust_id"] == cust["_cust_join"], "left")
-    )
+    joined = lines.join(prod, lines["_sls_prd_join"] == prod["_prd_join"], "left")
+    if spread:
+        joined = skew.left_join_spread(joined, cust, "sls_cust_id", "_cust_join", skew.hot_keys(sales, "sls_cust_id"), ["sls_ord_num", "sls_prd_key"])
+    else:
+        joined = joined.join(cust, joined["sls_cust_id"] == cust["_cust_join"], "left")
     return joined.select(
         *keep,
         F.col("sls_ord_num").alias("sales_order_number"),
