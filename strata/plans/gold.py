@@ -5,10 +5,10 @@ fact joins every silver sales line to the dimensions with left joins on the
 source keys and reads the surrogate key from the dimension, so dimension and
 fact built from one snapshot always agree.
 
-Joins carry no hints: the planner broadcasts a dimension only when its
-estimated size is under the broadcast threshold. Stored facts spread the lines
-of hot customers over several tasks; elsewhere, adaptive execution splits
-skewed partitions.
+Sales lines are hash-joined: a task holds its part of a dimension and reads
+the lines as a stream, so its memory does not grow with the lines. Lines of hot
+customers are dealt over several tasks; for monthly facts, adaptive execution
+splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -119,13 +119,13 @@ def join_sales_to_dimensions(sales: DataFrame, dim_products: DataFrame, dim_cust
         F.col("product_key").alias("_dim_product_key"),
         key_norm("product_key").alias("_prd_join"),
         *REPORT_PRODUCT_COLUMNS,
-    )
+    ).hint("shuffle_hash")
     surrogate = [F.col("customers_key")] if "customers_key" in dim_customers.columns else [F.lit(None).cast("long").alias("customers_key")]
     cust = dim_customers.select(
         F.col("customer_id").alias("_cust_join"),
         *surrogate,
         *REPORT_CUSTOMER_COLUMNS,
-    )
+    ).hint("shuffle_hash")
     lines = sales.withColumn("_sls_prd_join", key_norm("sls_prd_key"))
     joined = lines.join(prod, lines["_sls_prd_join"] == prod["_prd_join"], "left")
     if spread:
@@ -165,7 +165,7 @@ class GoldTables:
 
     @cached_property
     def sales_with_dimensions(self) -> DataFrame:
-        return join_sales_to_dimensions(self.silver.sales, self.product_rows, self.dim_customers)
+        return join_sales_to_dimensions(self.silver.sales, self.product_rows, self.dim_customers, spread=True)
 
     @cached_property
     def customer_rows(self) -> DataFrame:
@@ -179,7 +179,7 @@ class GoldTables:
     @cached_property
     def report_rows(self) -> DataFrame:
         """Flat report rows without surrogate keys: same rows, no keying needed."""
-        return join_sales_to_dimensions(self.silver.sales, self.product_rows, self.customer_rows).drop("customers_key")
+        return join_sales_to_dimensions(self.silver.sales, self.product_rows, self.customer_rows, spread=True).drop("customers_key")
 
     @cached_property
     def fact_sales(self) -> DataFrame:

@@ -46,3 +46,10 @@ def test_rows_are_numbered_within_groups(spark):
     plan = _plan(gold.dim_customers(spark, data_dir("sf0.001")))
     # Only the table of groups passes through a single partition.
     assert plan.count("Exchange SinglePartition") == 1
+
+
+@pytest.mark.parametrize("query", [
+    checks.check_fact_grain,
+])
+def test_lines_are_joined_to_dimensions_without_sorting_them(spark, query):
+    assert _plan(query(spark, data_dir("sf0.001"))).count("ShuffledHashJoin") >= 2
