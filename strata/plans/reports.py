@@ -202,11 +202,13 @@ def _dated_sales(spark: SparkSession, source_dir: str, as_of: str) -> DataFrame:
 
 def order_basket_stats(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per order: lines, distinct products, quantity, value, order date and customers."""
-    sales = silver_tables(spark, source_dir, as_of).sales
+    # An order has few lines, so sets count them in one pass; distinct counts would copy each line for each of them.
+    sales = silver_tables(spark, source_dir, as_of).sales.repartition("sls_ord_num")
+    distinct = lambda c: F.size(F.collect_set(c)).cast("long")
     return sales.groupBy("sls_ord_num").agg(
-        F.count(F.lit(1)).alias("lines"), F.countDistinct(key_norm("sls_prd_key")).alias("products"),
+        F.count(F.lit(1)).alias("lines"), distinct(key_norm("sls_prd_key")).alias("products"),
         _sum_long("sls_quantity").alias("quantity"), _sum_long("sls_sales").alias("order_value"),
-        F.min("sls_order_dt").alias("order_date"), F.countDistinct("sls_cust_id").alias("customers"))
+        F.min("sls_order_dt").alias("order_date"), distinct("sls_cust_id").alias("customers"))
 
 
 def monthly_active_customers(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

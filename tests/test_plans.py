@@ -53,3 +53,7 @@ def test_rows_are_numbered_within_groups(spark):
 ])
 def test_lines_are_joined_to_dimensions_without_sorting_them(spark, query):
     assert _plan(query(spark, data_dir("sf0.001"))).count("ShuffledHashJoin") >= 2
+
+
+def test_baskets_do_not_copy_lines(spark):
+    assert "Expand" not in _plan(reports.order_basket_stats(spark, data_dir("sf0.001")))
