@@ -60,10 +60,9 @@ def _finish(wh: Warehouse, job: str, start: float, as_of: str) -> None:
 def load_bronze_into(wh: Warehouse, sources: SourceTables, as_of: str = DEFAULT_AS_OF) -> list[LogEntry]:
     """Loads the six raw extracts unchanged into bronze; over-width rows go to a reject table.
 
-    Each source is scanned once: rows are written in one job, partitioned by
-    whether they fit their widths, and the two partitions become the bronze
-    table and its reject table. Rows read = rows written + rows rejected,
-    both counted from the written files.
+    Rows that fit their widths and those that don't are written one after the
+    other. One job for both would have to sort all rows by where they go. Rows
+    read = rows written + rows rejected, both counted from the written files.
     """
     wh.create_layers()
     entries: list[LogEntry] = []
@@ -73,16 +72,11 @@ def load_bronze_into(wh: Warehouse, sources: SourceTables, as_of: str = DEFAULT_
         try:
             schema = SOURCE_SCHEMAS[table]
             path = wh.location("bronze", table)
-            flagged = sources.table(table).withColumn("over_width", over_width(schema))
-            flagged.write.mode("overwrite").partitionBy("over_width").parquet(path)
+            rows, too_wide = sources.table(table), over_width(schema)
             written_path, rejected_path = f"{path}/over_width=false", f"{path}/over_width=true"
-            # One row per written partition; the flag comes back from the folder name.
-            counts = {str(r["over_width"]).lower() == "true": r["count"]
-                      for r in wh.spark.read.parquet(path).groupBy("over_width").count().collect()}
-            for part, present in ((written_path, counts.get(False)), (rejected_path, counts.get(True))):
-                if not present:
-                    wh.spark.createDataFrame([], schema).write.mode("overwrite").parquet(part)
-            written, rejected = counts.get(False, 0), counts.get(True, 0)
+            rows.where(~too_wide).write.mode("overwrite").parquet(written_path)
+            rows.where(too_wide).write.mode("overwrite").parquet(rejected_path)
+            written, rejected = (wh.spark.read.schema(schema).parquet(part).count() for part in (written_path, rejected_path))
         except Exception as err:
             _fail(wh, "bronze", table, start, err, as_of)
             raise

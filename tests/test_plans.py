@@ -1,8 +1,9 @@
 """Physical plans: no Python in the hot path, pushdown, and the expected shuffles."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from strata.plans import checks, gold, reports, silver
+from strata.plans import checks, gold, jobs, reports, silver
 from tests.conftest import data_dir
 
 
@@ -57,3 +58,9 @@ def test_lines_are_joined_to_dimensions_without_sorting_them(spark, query):
 
 def test_baskets_do_not_copy_lines(spark):
     assert "Expand" not in _plan(reports.order_basket_stats(spark, data_dir("sf0.001")))
+
+
+def test_bronze_rows_are_not_sorted_by_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    loaded = jobs.load_bronze(spark, data_dir("sf0.001"), root=str(tmp_path / "wh"))
+    assert loaded.where("rows_read = rows_written + rows_rejected").count() == 6
