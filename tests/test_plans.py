@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from strata.plans import checks, gold, jobs, reports, silver
+from strata.plans import checks, gold, jobs, reports, scd, silver
 from tests.conftest import data_dir
 
 
@@ -56,6 +56,11 @@ def test_lines_are_joined_to_dimensions_without_sorting_them(spark, query):
     assert _plan(query(spark, data_dir("sf0.001"))).count("ShuffledHashJoin") >= 2
 
 
+def test_lines_are_joined_to_customer_versions_without_sorting_them(spark):
+    source = data_dir("sf0.001")
+    assert "ShuffledHashJoin" in _plan(scd.join_customer_versions(silver.silver_sales(spark, source), scd.scd2_dim_customers(spark, source)))
+
+
 def test_baskets_do_not_copy_lines(spark):
     assert "Expand" not in _plan(reports.order_basket_stats(spark, data_dir("sf0.001")))
 
