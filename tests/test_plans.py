@@ -50,7 +50,7 @@ def test_rows_are_numbered_within_groups(spark):
 
 
 @pytest.mark.parametrize("query", [
-    checks.check_fact_grain,
+    checks.check_fact_grain, reports.product_line_revenue,
 ])
 def test_lines_are_joined_to_dimensions_without_sorting_them(spark, query):
     assert _plan(query(spark, data_dir("sf0.001"))).count("ShuffledHashJoin") >= 2
