@@ -38,10 +38,12 @@ def join_customer_sources(customers: DataFrame, demographics: DataFrame, locatio
     """Silver customers left-joined to ERP demographics and locations on the customer key.
 
     Keys compare upper-cased with trailing spaces ignored. Every match gives a
-    row (ERP repeats fan out); no match leaves NULLs.
+    row (ERP repeats fan out); no match leaves NULLs. The ERP tables have a row
+    for most customers, so they are never broadcast, however well their files
+    are compressed: each task would hold them whole.
     """
-    demo = demographics.select(key_norm("cid").alias("_demo_key"), "bdate", "gen")
-    loc = locations.select(key_norm("cid").alias("_loc_key"), "cntry")
+    demo = demographics.select(key_norm("cid").alias("_demo_key"), "bdate", "gen").hint("merge")
+    loc = locations.select(key_norm("cid").alias("_loc_key"), "cntry").hint("merge")
     base = customers.withColumn("_cust_key", key_norm("cst_key"))
     return (
         base.join(demo, base["_cust_key"] == demo["_demo_key"], "left")

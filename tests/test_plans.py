@@ -56,6 +56,14 @@ def test_lines_are_joined_to_dimensions_without_sorting_them(spark, query):
     assert _plan(query(spark, data_dir("sf0.001"))).count("ShuffledHashJoin") >= 2
 
 
+@pytest.mark.parametrize("query", [
+    reports.product_line_revenue,
+])
+def test_customer_tables_are_not_held_whole_by_each_task(spark, query):
+    plan = _plan(query(spark, data_dir("sf0.001")))
+    assert "SortMergeJoin [_cust_key" in plan and "BroadcastHashJoin [_cust_key" not in plan
+
+
 def test_lines_are_joined_to_customer_versions_without_sorting_them(spark):
     source = data_dir("sf0.001")
     assert "ShuffledHashJoin" in _plan(scd.join_customer_versions(silver.silver_sales(spark, source), scd.scd2_dim_customers(spark, source)))
