@@ -59,6 +59,7 @@ def test_lines_are_joined_to_dimensions_without_sorting_them(spark, query):
 @pytest.mark.parametrize("query", [
     reports.product_line_revenue,
     reports.approx_revenue_quantiles_by_category,
+    reports.revenue_by_month_category,
 ])
 def test_customer_tables_are_not_held_whole_by_each_task(spark, query):
     plan = _plan(query(spark, data_dir("sf0.001")))
