@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from strata.plans import checks, gold, jobs, reports, scd, silver
+from strata.plans import analysis, checks, gold, jobs, reports, scd, silver
 from tests.conftest import data_dir
 
 
@@ -61,6 +61,7 @@ def test_lines_are_joined_to_dimensions_without_sorting_them(spark, query):
     reports.approx_revenue_quantiles_by_category,
     reports.revenue_by_month_category,
     reports.revenue_rollup_category,
+    analysis.revenue_by_customer_segment,
 ])
 def test_customer_tables_are_not_held_whole_by_each_task(spark, query):
     plan = _plan(query(spark, data_dir("sf0.001")))
