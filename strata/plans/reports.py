@@ -380,9 +380,13 @@ def fact_sales_as_of_version(spark: SparkSession, source_dir: str, as_of: str =
 # --- raw-line reports -----------------------------------------------------------------
 
 def distinct_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw sales lines with exact copies collapsed and counted."""
+    """Raw sales lines with exact copies collapsed and counted.
+
+    Few lines have copies, so they are grouped only where their copies meet.
+    Tasks that read the files would hold and spill nearly all of their lines.
+    """
     raw = SourceTables(spark, source_dir).sales
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return raw.repartition(*raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 # ---------------------------------------------------------------------------

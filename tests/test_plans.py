@@ -84,3 +84,8 @@ def test_bronze_rows_are_not_sorted_by_partition(spark, tmp_path, monkeypatch):
     monkeypatch.delattr(DataFrameWriter, "partitionBy")
     loaded = jobs.load_bronze(spark, data_dir("sf0.001"), root=str(tmp_path / "wh"))
     assert loaded.where("rows_read = rows_written + rows_rejected").count() == 6
+
+
+def test_distinct_lines_are_grouped_after_they_meet(spark):
+    plan = _plan(reports.distinct_sales_lines(spark, data_dir("sf0.001")))
+    assert "HashAggregate" not in plan.split("Exchange", 1)[1]
