@@ -65,6 +65,7 @@ def test_lines_are_joined_to_dimensions_without_sorting_them(spark, query):
     reports.revenue_by_country_year,
     checks.layer_reconciliation,
     analysis.revenue_bridge,
+    checks.dq_scorecard,
 ])
 def test_customer_tables_are_not_held_whole_by_each_task(spark, query):
     plan = _plan(query(spark, data_dir("sf0.001")))
