@@ -1,9 +1,13 @@
 """Extract the main text of web pages with wrappers that are inferred for each host.
 
-Pages of a host come from the same templates. Aligning some of them shows which
-elements the pages share, which repeat, and which text slots read the same on
-every page. That pattern, without alternatives, is the host's wrapper. A page is
-aligned with it in turn, and what the template says is not the page's own text.
+Pages of a host come from the same templates. Aligning them shows which elements
+the pages share, which repeat, and which text slots read the same throughout.
+That pattern, without alternatives, is the host's wrapper. A page is aligned with
+it in turn, and what the template says is not the page's own text.
+
+All pages of a host take part. Each is a wrapper of its own at first, and any two
+wrappers align to one. So tasks combine the shares of a large host side by side,
+and then what came of them.
 """
 
 from __future__ import annotations
@@ -11,21 +15,27 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.url_rules import host_and_path
 
-#: Pages of a host that its wrapper is inferred from.
-SAMPLE_PAGES = 12
+#: Shares of a host's pages that are combined side by side.
+SHARES = 64
+#: Wrappers of at least this many pages leave out parts that fewer than a quarter of them have.
+SETTLED_PAGES = 16
+#: Paths that a wrapper weighs apart; beyond them, elements with little text count as their parents.
+WEIGHED_PATHS = 1000
 
 #: Elements whose content is no text for readers.
 SILENT = "script|style|noscript|template|iframe|svg|object|select|textarea|title"
@@ -76,11 +86,30 @@ class Part(NamedTuple):
 
 
 class Slot(NamedTuple):
-    """A part of a wrapper: on how many pages it was seen, and its text if that was always the same."""
+    """A part of a wrapper: on how many pages it was seen, and what it says.
+
+    ``text`` is the digest of its most frequent text, which ``lead`` more pages
+    have than all others. ``weight`` is how much text the pages have there, by path.
+    """
 
     pattern: str
     seen: int
-    text: str | None
+    text: str
+    lead: int
+    weight: dict[str, int]
+
+
+class Wrapper(NamedTuple):
+    """What a number of pages have in common; ``rest`` is the weight of their other text."""
+
+    pages: int
+    slots: list[Slot]
+    rest: dict[str, int]
+
+    @classmethod
+    def read(cls, stored: str) -> Wrapper:
+        pages, slots, rest = json.loads(stored)
+        return cls(pages, [Slot(*x) for x in slots], rest)
 
 
 def names_of(attributes: str) -> list[str]:
@@ -145,13 +174,13 @@ def folded(blocks: list[Block], stream: list[str]) -> list[Part]:
     for place, token in enumerate(stream):
         out.append(token)
         begins.append(place)
-        for size in range(1, 9):
-            group = tuple(out[-size:])
-            if len(out) > size and out[-size - 1] == group:
+        for size in range(1, min(9, len(out))):
+            earlier = out[-size - 1]
+            if isinstance(earlier, tuple) and len(earlier) == size and earlier == tuple(out[-size:]):
                 del out[-size:], begins[-size:]
                 break
-            if len(out) >= 2 * size and tuple(out[-2 * size : -size]) == group:
-                out[-2 * size :], begins[-2 * size :] = [group], [begins[-2 * size]]
+            if earlier == out[-1] and len(out) >= 2 * size and out[-2 * size : -size] == out[-size:]:
+                out[-2 * size :], begins[-2 * size :] = [tuple(out[-size:])], [begins[-2 * size]]
                 break
     spelled = lambda x: "(" + " ".join(map(spelled, x)) + ")+" if isinstance(x, tuple) else x
     parts, first = [], 0
@@ -162,23 +191,76 @@ def folded(blocks: list[Block], stream: list[str]) -> list[Part]:
     return parts
 
 
-def merged(wrapper: list[Slot], page: list[Part]) -> list[Slot]:
-    """Align a page with a wrapper; what only one of them has stays, as seen on fewer pages."""
-    out: list[Slot] = []
-    for kind, a, b, c, d in SequenceMatcher(None, [x.pattern for x in wrapper], [x.pattern for x in page], autojunk=False).get_opcodes():
-        if kind == "equal":
-            out += [Slot(x.pattern, x.seen + 1, x.text if x.text == y.text else None) for x, y in zip(wrapper[a:b], page[c:d], strict=True)]
-        else:
-            out += wrapper[a:b] + [Slot(x.pattern, 1, x.text) for x in page[c:d]]
-    return out
+def digest(text: str) -> str:
+    return text and blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
+
+
+@lru_cache(1000)
+def _aligned(one: tuple[str, ...], other: tuple[str, ...]) -> list[tuple[str, int, int, int, int]]:
+    return SequenceMatcher(None, one, other, autojunk=False).get_opcodes()
+
+
+def _sum(one: dict[str, int], other: dict[str, int]) -> dict[str, int]:
+    return {**one, **{path: n + one.get(path, 0) for path, n in other.items()}} if one and other else one or other
+
+
+def _same_slot(x: Slot, y: Slot) -> Slot:
+    text, lead = (x.text, x.lead + y.lead) if x.text == y.text else (max(x, y, key=lambda slot: slot.lead).text, abs(x.lead - y.lead))
+    return Slot(x.pattern, x.seen + y.seen, text, lead, _sum(x.weight, y.weight))
+
+
+def merged(one: Wrapper, other: Wrapper) -> Wrapper:
+    """Align two wrappers; what only one of them has stays, as seen on fewer pages, until most pages are known to lack it."""
+    slots: list[Slot] = []
+    for kind, a, b, c, d in _aligned(tuple(x.pattern for x in one.slots), tuple(x.pattern for x in other.slots)):
+        slots += map(_same_slot, one.slots[a:b], other.slots[c:d]) if kind == "equal" else one.slots[a:b] + other.slots[c:d]
+    pages, rest = one.pages + other.pages, _sum(one.rest, other.rest)
+    if pages >= SETTLED_PAGES:
+        for slot in slots:
+            rest = _sum(rest, slot.weight) if 4 * slot.seen < pages else rest
+        slots = [x for x in slots if 4 * x.seen >= pages]
+    return Wrapper(pages, slots, _lifted(rest))
+
+
+def _lifted(weight: dict[str, int]) -> dict[str, int]:
+    """Weights by path, with those of light elements added to their parents if there are many.
+
+    The main element has at least half of the text, so it keeps its weight.
+    """
+    if len(weight) <= WEIGHED_PATHS:
+        return weight
+    light, out = sum(map(abs, weight.values())) / WEIGHED_PATHS, Counter(weight)
+    by_depth: dict[int, set[str]] = {}
+    for path in weight:
+        by_depth.setdefault(path.count(" "), set()).add(path)
+    for depth in range(max(by_depth), 0, -1):
+        for path in by_depth.get(depth, ()):
+            if abs(out[path]) < light:
+                parent = path.rpartition(" ")[0]
+                out[parent] += out.pop(path)
+                by_depth.setdefault(depth - 1, set()).add(parent)
+    return dict(out)
+
+
+def combined(wrappers: Iterable[Wrapper]) -> Wrapper:
+    """One wrapper of many, merged in pairs, pairs of pairs and so on, so that each counts alike."""
+    ranks, stack = [], []
+    for wrapper in wrappers:
+        ranks.append(0)
+        stack.append(wrapper)
+        while len(ranks) > 1 and ranks[-1] == ranks[-2]:
+            ranks[-2:], stack[-2:] = [ranks[-1] + 1], [merged(*stack[-2:])]
+    while len(stack) > 1:
+        stack[-2:] = [merged(*stack[-2:])]
+    return stack[0]
 
 
 def own_blocks(page: list[Part], pattern: list[str], template: list[str | None]) -> list[Block]:
-    """The blocks of a page but those that align with a slot of the template and read the same."""
+    """The blocks of a page but those that align with a slot of the template and read the same, by their digests."""
     own = []
     for kind, a, b, c, d in SequenceMatcher(None, pattern, [x.pattern for x in page], autojunk=False).get_opcodes():
         said = template[a:b] if kind == "equal" else [None] * (d - c)
-        own += [block for part, text in zip(page[c:d], said, strict=True) if part.text != text for block in part.blocks]
+        own += [block for part, text in zip(page[c:d], said, strict=True) if text is None or digest(part.text) != text for block in part.blocks]
     return own
 
 
@@ -232,29 +314,45 @@ def is_aside(path: tuple[str, ...], around: frozenset = frozenset()) -> bool:
     )
 
 
-def inferred(pages: list[str]) -> dict:
-    """The wrapper of some pages of a host; pages with the same texts count once.
+def page_wrapper(html: str) -> Wrapper | None:
+    """A page as a wrapper of its own; None without text."""
+    blocks, stream = parsed(html)
+    around, slots = around_main(blocks), []
+    own = {path for path in {b.path for b in blocks} if not is_aside(path, around)}
+    for part in folded(blocks, stream):
+        weight = Counter()
+        for block in part.blocks:
+            if block.path in own:
+                weight[" ".join(block.path)] += len(block.text) - 2 * block.linked
+        slots.append(Slot(part.pattern, 1, digest(part.text), 1, dict(weight)))
+    return Wrapper(1, slots, {}) if blocks else None
+
 
-    ``pattern`` lists the parts of the aligned template, and ``template`` what
-    each says on every page, or null where texts vary; ``main`` is the path of
-    the element that holds the main text.
+def texts_of(page: Wrapper) -> str:
+    """A digest of all that a page says."""
+    return digest(" ".join(x.text for x in page.slots if x.text))
+
+
+def finished(wrapper: Wrapper) -> dict:
+    """What extraction needs of a host's wrapper.
+
+    ``pattern`` lists the parts of the aligned template, and ``template`` the
+    digest of what each says on at least nine of ten pages, or null where texts
+    vary; ``main`` is the path of the element that holds the main text.
     """
-    distinct = {}
-    for html in pages:
-        blocks, stream = parsed(html)
-        distinct.setdefault(tuple(b.text for b in blocks), (blocks, folded(blocks, stream)))
-    wrapper: list[Slot] = []
-    for _, page in distinct.values():
-        wrapper = merged(wrapper, page)
-    pattern = [x.pattern for x in wrapper]
-    template = [x.text if x.text and x.seen == len(distinct) > 2 else None for x in wrapper]
-    weight = Counter()
-    for blocks, page in distinct.values():
-        around = around_main(blocks)
-        for block in own_blocks(page, pattern, template):
-            if not is_aside(block.path, around):
-                weight[block.path] += len(block.text) - 2 * block.linked
-    return {"pattern": pattern, "template": template, "main": _main_path(Counter({p: n for p, n in weight.items() if n > 0}))}
+    template = [x.text if x.text and wrapper.pages > 2 and 5 * (x.seen + x.lead) >= 9 * wrapper.pages else None for x in wrapper.slots]
+    weight = Counter(wrapper.rest)
+    for slot, text in zip(wrapper.slots, template, strict=True):
+        if text is None:
+            weight.update(slot.weight)
+    main = _main_path(Counter({tuple(path.split(" ")) if path else (): n for path, n in weight.items() if n > 0}))
+    return {"pattern": [x.pattern for x in wrapper.slots], "template": template, "main": main}
+
+
+def inferred(pages: list[str]) -> dict:
+    """The wrapper of some pages of a host; pages with the same texts count once."""
+    distinct = {texts_of(page): page for html in pages if (page := page_wrapper(html))}
+    return finished(combined(distinct.values()) if distinct else Wrapper(0, [], {}))
 
 
 def _main_path(weight: Counter) -> tuple[str, ...]:
@@ -306,19 +404,42 @@ def _extracting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def host_wrappers(pages: DataFrame, sample: int = SAMPLE_PAGES) -> DataFrame:
-    """Rows (host, wrapper as JSON) from up to ``sample`` pages of each host; a hash of page_id picks them."""
+def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = zip(*(c.to_pylist() for c in batch.columns), strict=True)
+        found = [(host, texts_of(page), json.dumps(page)) for host, html in rows if (page := page_wrapper(html))]
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.string()) for k in range(3)], ["host", "key", "wrapper"])
+
+
+def _combining(result: Callable[[Wrapper], object]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Combines neighbouring rows (host, share, key, wrapper) of the same host and share; of rows with the same key, the first counts."""
+
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, str]]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for (host, share), some in groupby(rows, itemgetter(0, 1)):
+            distinct = (Wrapper.read(next(copies)[3]) for _, copies in groupby(some, itemgetter(2)))
+            yield host, share, json.dumps(result(combined(distinct)))
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(groups(batches), 100):
+            hosts, shares, wrappers = zip(*some, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(shares, pa.int64()), pa.array(wrappers, pa.string())], ["host", "share", "wrapper"])
+
+    return combine
 
-    def infer(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": rows["host"][:1], "wrapper": [json.dumps(inferred(list(rows["html"])))]})
 
-    first = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
-    rows = pages.select("page_id", host_and_path(F.col("url"))[0].alias("host"), "html").where("html is not null")
-    rows = rows.withColumn("turn", F.row_number().over(first)).where(F.col("turn") <= sample).select("host", "html")
-    return rows.groupBy("host").applyInPandas(infer, "host string, wrapper string")
+def host_wrappers(pages: DataFrame) -> DataFrame:
+    """Rows (host, wrapper as JSON) from all pages of each host that have text."""
+    rows = pages.select(host_and_path(F.col("url"))[0].alias("host"), "html").where("html is not null")
+    rows = rows.mapInArrow(_page_wrappers, "host string, key string, wrapper string")
+    rows = rows.select("host", F.pmod(F.xxhash64("key"), F.lit(SHARES)).alias("share"), "key", "wrapper")
+    schema = "host string, share long, wrapper string"
+    shares = rows.repartition("host", "share").sortWithinPartitions("host", "share", "key", "wrapper").mapInArrow(_combining(lambda x: x), schema)
+    shares = shares.select("host", F.lit(0).cast("long").alias("share"), F.col("share").alias("key"), "wrapper")
+    return shares.repartition("host").sortWithinPartitions("host", "key").mapInArrow(_combining(finished), schema).select("host", "wrapper")
 
 
-def extract_main_text(pages: DataFrame, sample: int = SAMPLE_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """Rows (page_id, url, text, n_chars), one per row of ``pages`` (page_id, url, html).
 
     Character references are decoded and white space within a block becomes
@@ -326,6 +447,6 @@ def extract_main_text(pages: DataFrame, sample: int = SAMPLE_PAGES) -> DataFrame
     Other columns are ignored.
     """
     pages = pages.select("page_id", "url", "html")
-    rows = pages.withColumn("host", host_and_path(F.col("url"))[0]).join(host_wrappers(pages, sample), "host", "left")
+    rows = pages.withColumn("host", host_and_path(F.col("url"))[0]).join(host_wrappers(pages), "host", "left")
     schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string, n_chars long"
     return rows.select("page_id", "url", "html", "wrapper").mapInArrow(_extracting, schema)

@@ -223,6 +223,20 @@ def test_wrapper_tells_template_from_text():
     assert ("story 0 " * 9).strip() in html_wrappers.main_text(pages[0], copies)
 
 
+def test_wrapper_rests_on_all_pages_of_a_host(spark):
+    # Made-up pages without marked main text. One page in 15 has no notice of its own, and one has another layout.
+    page = "<body><div id=x><p>{}</p></div><div id=y><p>{}</p></div></body>"
+    said = lambda k: f"notice {k}" if k % 15 == 0 else "Always the same words"
+    rows = [(k, f"http://a.org/{k}", page.format(said(k), f"story {k} " * 9)) for k in range(300)]
+    rows += [(k + 1000, f"http://a.org/copy/{k}", rows[0][2]) for k in range(300)] + [(2000, "http://a.org/gone", "<p>Gone")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    (found,) = html_wrappers.host_wrappers(pages).collect()
+    (again,) = html_wrappers.host_wrappers(pages.repartition(5, "page_id")).collect()
+    assert found == again
+    assert html_wrappers.main_text("<body><div id=x><p>Always the same words</p></div><div id=z><p>new</p></div></body>", found.wrapper) == "new"
+    assert {r.text for r in html_wrappers.extract_main_text(pages).where("page_id < 300").collect()} == {(f"story {k} " * 9).strip() for k in range(300)}
+
+
 @pytest.mark.parametrize("text", ["<main><p>Text</p></main>", "<article><p>Text</p></article>", "<div><p>Text</p></div>"])
 @pytest.mark.parametrize("around", ["<body class='no-sidebar'>{}</body>", "<body><form id=f>{}</form></body>", "<body><div class='with-sidebar'>{}</div></body>"])
 def test_names_around_the_main_text_do_not_remove_it(text, around):
