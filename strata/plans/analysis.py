@@ -38,15 +38,18 @@ def product_pairs(sales: DataFrame) -> DataFrame:
     """Pairs of different products in the same orders, with their lift over chance.
 
     Each order holds a product once, so a pair of products costs one row per
-    order before it is counted.
+    order before it is counted. Lines are sent to their order once; orders,
+    products and pairs are all counted from there.
     """
-    baskets = sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull()).select(
-        F.col("sls_ord_num").alias("order"), key_norm("sls_prd_key").alias("product")).distinct()
-    orders = baskets.agg(F.countDistinct("order")).scalar()
-    pairs = baskets.withColumnRenamed("product", "product_a").join(baskets.withColumnRenamed("product", "product_b"), "order")
-    together = pairs.where(F.col("product_a") < F.col("product_b")).groupBy("product_a", "product_b").agg(
-        F.count(F.lit(1)).alias("orders_together"))
-    holding = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    lines = sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull()).select(
+        F.col("sls_ord_num").alias("order"), key_norm("sls_prd_key").alias("product"))
+    baskets = lines.repartition("order").groupBy("order").agg(F.array_sort(F.collect_set("product")).alias("products"))
+    # Counting by the products keeps them in the plan, so that all three counts share one shuffle.
+    orders = baskets.agg(F.count_if(F.size("products") > 0)).scalar()
+    placed = baskets.select("products", F.posexplode("products").alias("place", "product_a"))
+    pairs = placed.select("product_a", F.explode(F.slice("products", F.col("place") + 2, F.size("products"))).alias("product_b"))
+    together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    holding = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
     for side in ("a", "b"):
         together = together.join(holding.select(F.col("product").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")), f"product_{side}")
     lift = F.col("orders_together").cast("double") * orders / (F.col("orders_a") * F.col("orders_b"))

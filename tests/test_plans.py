@@ -90,3 +90,8 @@ def test_bronze_rows_are_not_sorted_by_partition(spark, tmp_path, monkeypatch):
 def test_distinct_lines_are_grouped_after_they_meet(spark):
     plan = _plan(reports.distinct_sales_lines(spark, data_dir("sf0.001")))
     assert "HashAggregate" not in plan.split("Exchange", 1)[1]
+
+
+def test_lines_meet_in_their_order_once(spark):
+    plan = _plan(analysis.products_bought_together(spark, data_dir("sf0.001")))
+    assert "Join [order#" not in plan and "hashpartitioning(order#" in plan
