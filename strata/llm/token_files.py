@@ -6,9 +6,9 @@ import os
 import re
 import struct
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +25,20 @@ from strata.llm.worker import kept
 END = 2
 #: Text that one row of a file covers; a longer document has a row of its own.
 ROW_BYTES = 4 << 20
-#: Bytes of words and their ids that a Python worker remembers, and what an entry takes besides its text.
-REMEMBERED_BYTES, ENTRY_BYTES = 80 << 20, 190
+#: Text whose words are looked up together; a longer document is taken whole.
+LOOKUP_BYTES = 8 << 20
+#: Bytes of words and their ids that a Python worker remembers.
+REMEMBERED_BYTES = 80 << 20
+#: Pieces that the tokenizer's model gets in one call.
+PIECES_AT_ONCE = 1000
 
 #: Each file of the table is a range of the order, and each row a run of whole documents. ``ends`` are the documents' ends in
 #: ids from the start of the row, ``blocks`` the blocks' beginnings in words, and ``words`` are little-endian.
 FILE_SCHEMA = "file int, row int, doc_ids array<long>, ends array<long>, blocks array<int>, words binary"
 
 # A space after another white space and before a third, or at the end, can be part of a longer token.
-_INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
+_WHITE = r"[\s\v\x1c-\x1f\x{85}\pZ]"
+_INNER_SPACE = rf"{_WHITE} (?:{_WHITE}|\z)"
 
 #: What byte-level BPE always takes apart: Latin letters, punctuation without apostrophes, and a line break between others.
 PIECES = re.compile(r"""[A-Za-zÀ-ÖØ-öø-ɏ]+|[!-&(-/:-@\[-`{-~]+|(?<=\S)\n(?=\S)""")
@@ -51,60 +56,92 @@ class Letters(dict):
         return self[code]
 
 
-class Encoder(dict):
-    """Token ids of words, as little-endian 32-bit integers; each word stands after a space.
+class Encoder:
+    """Token ids of texts, as little-endian 32-bit integers; each word but the first stands after a space.
 
     The tokenizer must split text before every single space, as byte-level BPE
-    does, so that a word and the space before it always get the same ids. A
-    word is split and encoded when it is first met, and its pieces are
-    remembered too, as new words mostly differ in what surrounds their letters.
-    The tokenizer itself encodes texts that contain one of its added tokens.
+    does, so that a word and the space before it always get the same ids. New
+    words are split into pieces, and each different piece is encoded once, as
+    words mostly differ in what surrounds their letters. Known words are Arrow arrays, which take a fraction of the memory of Python
+    objects and are looked up many at a time. The tokenizer itself encodes texts
+    that contain one of its added tokens.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.split, self.model = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model
         self.letters = Letters(self.split)
-        self.joined = lru_cache(100_000)(self.piece)
-        self.left = REMEMBERED_BYTES
+        # The model spells a space as a letter, so a plain space can stand between pieces.
+        self.pieces = Tokenizer(self.model)
+        self.pieces.pre_tokenizer = CharDelimiterSplit(" ")
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     @classmethod
     def of(cls, definition: str) -> Encoder:
         """The worker's encoder, with the words that it remembers."""
         return kept((cls, definition), lambda: cls(definition))
 
-    def piece(self, text: str) -> bytes:
-        """Ids of a text that the tokenizer does not split."""
-        return self.packed(self.model.tokenize(text.translate(self.letters)))
-
-    @staticmethod
-    def packed(tokens) -> bytes:
-        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
-
-    def __missing__(self, word: str) -> bytes:
+    def parts(self, word: str) -> list[str]:
+        """The parts of a word after a space that the tokenizer encodes one by one."""
         pieces = PIECES.findall(word)
         if not word or sum(map(len, pieces)) != len(word):
-            packed = b"".join([self.packed(self.model.tokenize(part)) for part, _ in self.split(" " + word)])
-        elif len(pieces) == 1:
-            packed = self.piece(" " + word)
-        else:
-            packed = self[pieces[0]] + b"".join(map(self.joined, pieces[1:]))
-        if self.left > 0:
-            self[word] = packed
-            self.left -= ENTRY_BYTES + len(word) + len(packed)
-        return packed
+            return [f" {word}"[begin:end] for _, (begin, end) in self.split(f" {word}")]
+        pieces[0] = " " + pieces[0]
+        return pieces
+
+    def encoded(self, words: list[str]) -> list[bytes]:
+        """Ids of words after a space."""
+        split = [self.parts(word) for word in words]
+        ids = dict.fromkeys(chain.from_iterable(split))
+        for pieces in batched(list(ids), PIECES_AT_ONCE):
+            found = self.pieces.encode(" ".join([piece.translate(self.letters) for piece in pieces]), add_special_tokens=False)
+            packed = np.array(found.ids, "<u4").tobytes()
+            ends = np.searchsorted(found.word_ids, np.arange(len(pieces) + 1)) * 4
+            ids |= zip(pieces, [packed[a:b] for a, b in pairwise(ends.tolist())], strict=True)
+        return [b"".join(map(ids.__getitem__, pieces)) for pieces in split]
+
+    def lookup(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """Ids of different words, each after a space."""
+        places = pc.index_in(words, self.words)
+        new = words.filter(places.is_null())
+        ids = pa.concat_arrays([self.ids, pa.array(self.encoded(new.to_pylist()), pa.large_binary())])
+        places = places.to_numpy(zero_copy_only=False)
+        missing = np.isnan(places) if places.dtype.kind == "f" else np.zeros(len(places), bool)
+        places = np.where(missing, len(self.words) + np.cumsum(missing) - 1, places).astype(np.int64)
+        if self.words.nbytes + self.ids.nbytes < REMEMBERED_BYTES:
+            self.words, self.ids = pa.concat_arrays([self.words, new]), ids
+        return ids.take(pa.array(places))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [[t] if _INNER_SPACE.search(t) or any(token in t for token in self.added) else t.split(" ") for t in texts]
-        first = self.tokenizer.encode_batch_fast([words[0] for words in split], add_special_tokens=False)
-        return [
-            struct.pack(f"<{len(e.ids)}I", *e.ids) + b"".join(map(self.__getitem__, words[1:])) for e, words in zip(first, split, strict=True)
-        ]
+        """Token ids of each text. A word that the texts repeat is looked up once for all of them."""
+        texts = pa.array(texts, pa.large_string())
+        whole = pc.match_substring_regex(texts, _INNER_SPACE)
+        for token in self.added:
+            whole = pc.or_(whole, pc.match_substring(texts, token))
+        split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        begins = split.offsets.to_numpy()
+        words = split.flatten().dictionary_encode()
+        # No space stands before the first word of a text, so its ids are its own.
+        first = self.tokenizer.encode_batch_fast(pc.if_else(whole, texts, pc.list_element(split, 0)).to_pylist(), add_special_tokens=False)
+        places = words.indices.to_numpy().copy()
+        places[begins[:-1]] = np.arange(len(words.dictionary), len(words.dictionary) + len(texts))
+        ids = pa.concat_arrays([self.lookup(words.dictionary), pa.array([struct.pack(f"<{len(e.ids)}I", *e.ids) for e in first], pa.large_binary())])
+        _, ends, data = ids.take(pa.array(places)).buffers()
+        ends, data = np.frombuffer(ends, np.int64)[begins].tolist(), memoryview(data or b"")
+        return [bytes(data[a:b]) for a, b in pairwise(ends)]
+
+
+def _spans(size: list[int], begin: int, end: int, most: int) -> Iterator[tuple[int, int]]:
+    """Cuts the texts from ``begin`` to ``end`` into runs of up to ``most`` bytes; ``size`` has the bytes before each text."""
+    while begin < end:
+        stop = min(end, max(begin + 1, bisect_right(size, size[begin] + most) - 1))
+        yield begin, stop
+        begin = stop
 
 
 def _encoding(definition):
@@ -113,17 +150,15 @@ def _encoding(definition):
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
             size = [0, *pc.cumulative_sum(pc.binary_length(batch.column("text")).cast(pa.int64())).to_pylist()]
-            begin = 0
-            while begin < len(batch):
-                stop = begin + 1
-                while stop < len(batch) and size[stop + 1] - size[begin] <= ROW_BYTES:
-                    stop += 1
-                ids = [x + end for x in encoder.encode(batch.column("text")[begin:stop].to_pylist())]
-                words, blocks = simple8b.encode(np.frombuffer(b"".join(ids), "<u4").astype(np.uint64))
-                columns = [[file], [row], [batch.column("doc_id")[begin:stop].to_pylist()], [list(accumulate(len(x) // 4 for x in ids))], [blocks], [words.astype("<u8").tobytes()]]
-                types = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["file", "row", "doc_ids", "ends", "blocks", "words"])
-                begin, row = stop, row + 1
+            for first, last in _spans(size, 0, len(batch), LOOKUP_BYTES):
+                encoded = encoder.encode(batch.column("text")[first:last].to_pylist())
+                for begin, stop in _spans(size, first, last, ROW_BYTES):
+                    ids = [x + end for x in encoded[begin - first : stop - first]]
+                    words, blocks = simple8b.encode(np.frombuffer(b"".join(ids), "<u4").astype(np.uint64))
+                    columns = [[file], [row], [batch.column("doc_id")[begin:stop].to_pylist()], [list(accumulate(len(x) // 4 for x in ids))], [blocks], [words.astype("<u8").tobytes()]]
+                    types = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["file", "row", "doc_ids", "ends", "blocks", "words"])
+                    row += 1
 
     return encode
 

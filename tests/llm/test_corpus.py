@@ -295,6 +295,21 @@ def test_words_of_mixed_pieces_get_the_tokenizer_ids():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
 
 
+def test_each_word_is_encoded_once(monkeypatch):
+    import os
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    asked, encoded = [], encoder.encoded
+    monkeypatch.setattr(encoder, "encoded", lambda words: asked.extend(words) or encoded(words))
+    # More words than fit into the memory as Python objects.
+    words = [f"w{n}" for n in range(450_000)]
+    once = encoder.encode([" ".join(["", *words])])
+    assert encoder.encode([" ".join(["", *words])]) == once
+    assert encoder.encode([" ".join(["", *reversed(words)])] * 2)[1] != once[0]
+    assert sorted(asked) == sorted(["", *words])
+
+
 def test_repeated_passages_keep_their_first_place(docs, texts):
     found = {r.doc_id: r for r in line_dedup.without_repeated_passages(docs).collect()}
     assert len(found) == len(texts)
