@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.changes import added
 from strata.plans.deliveries import sales_increment
 from strata.plans.monthly import LINE_COLUMNS, MonthlyTable, month_fingerprints, month_of
 from strata.plans.silver import silver_tables
@@ -23,10 +24,13 @@ def sales_files(wh: Warehouse) -> MonthlyTable:
     return MonthlyTable(wh, "export", "sales", "sls_order_dt", "csv", CSV)
 
 
-def export_months(wh: Warehouse, sales: DataFrame) -> None:
-    """Brings the files up to date with ``sales``; files of months that have not changed stay as they are."""
+def export_months(wh: Warehouse, sales: DataFrame, now: DataFrame | None = None) -> None:
+    """Brings the files up to date with ``sales``; files of months that have not changed stay as they are.
+
+    ``now`` has the months' fingerprints, if they are known.
+    """
     files, lines = sales_files(wh), sales.select(*LINE_COLUMNS)
-    now = month_fingerprints(lines)
+    now = month_fingerprints(lines) if now is None else now
     months = files.changed(now)
     if months != []:
         changed = lines if months is None else lines.where(month_of("sls_order_dt").isin(months))
@@ -49,13 +53,15 @@ def export_sales_by_month(spark: SparkSession, source_dir: str, root: str | None
     """
     base = root or f"{default_root(spark, source_dir)}/export_sales_by_month"
     extracted, delivered = silver_tables(spark, source_dir).sales, sales_increment(spark, source_dir)
+    known = month_fingerprints(extracted)
     if sales_files(Warehouse(spark, base, register_tables=False)).months() is None:
-        export_months(Warehouse(spark, base, register_tables=False), extracted)
+        export_months(Warehouse(spark, base, register_tables=False), extracted, known)
     wh = Warehouse(spark, base, register_tables=False)
-    export_months(wh, extracted.select(*LINE_COLUMNS).unionByName(delivered.select(*LINE_COLUMNS)))
+    lines = extracted.select(*LINE_COLUMNS).unionByName(delivered.select(*LINE_COLUMNS))
+    export_months(wh, lines, added(known, month_fingerprints(delivered)))
     month = F.trunc("sls_order_dt", "month").alias("order_month")
     now = exported(wh, extracted.schema).groupBy(month).agg(F.count(F.lit(1)).alias("total_rows"), F.sum("sls_sales").alias("sales_amount"))
-    added = delivered.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("added"))
+    new = delivered.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("added"))
     added_rows = F.coalesce("added", F.lit(0))
-    return now.join(added, F.col("order_month").eqNullSafe(F.col("month")), "left").select(
+    return now.join(new, F.col("order_month").eqNullSafe(F.col("month")), "left").select(
         "order_month", (F.col("total_rows") - added_rows).alias("extract_rows"), "total_rows", "sales_amount", (added_rows > 0).alias("rewritten"))

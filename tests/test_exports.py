@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from strata.operators.changes import added, fingerprints
 from strata.plans import deliveries, exports
 from strata.plans.monthly import LINE_COLUMNS
 from strata.plans.silver import silver_tables
@@ -38,3 +41,30 @@ def test_texts_come_back_as_they_were(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"), register_tables=False)
     exports.export_months(wh, lines)
     assert _rows(exports.exported(wh, lines.schema)) == _rows(lines)
+
+
+def test_an_update_reads_unchanged_lines_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(price):
+        read.add(1)
+        return price
+
+    days = F.expr("add_months(DATE '2026-01-01', CAST(id % 10 AS INT))")
+    texts = [F.lit("x").alias(c) for c in LINE_COLUMNS[:2]]
+    lines = spark.range(100).select(*texts, F.col("id").alias("sls_cust_id"), *[days.alias(c) for c in LINE_COLUMNS[3:6]],
+                                    *[F.col("id").cast("int").alias(c) for c in LINE_COLUMNS[6:]])
+    wh = Warehouse(spark, str(tmp_path / "wh"), register_tables=False)
+    exports.export_months(wh, lines)
+    later = lines.unionByName(lines.where("sls_cust_id = 3")).withColumn("sls_price", F.udf(counted, "int")("sls_price"))
+    exports.export_months(Warehouse(spark, wh.root, register_tables=False), later)
+    # All lines to find the changed month, and then the eleven lines of that month.
+    assert read.value == 101 + 11
+
+
+def test_fingerprints_of_parts_add_up(spark):
+    rows = spark.range(1000).select((F.col("id") % 7).alias("part"), "id", F.when(F.col("id") % 3 == 0, F.col("id")).alias("other"))
+    prints = lambda some: fingerprints(some, F.col("part"), ["id", "other"])
+    assert _rows(added(prints(rows.where("id < 300")), prints(rows.where("id >= 300")))) == _rows(prints(rows))
+    exact = rows.groupBy("part").agg(F.count("*"), F.sum(F.xxhash64("id", "other").cast("decimal(20,0)")))
+    assert _rows(prints(rows)) == _rows(exact)
